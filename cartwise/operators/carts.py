@@ -49,7 +49,7 @@ def order_rollup(orders: DataFrame, seq_lines: DataFrame) -> DataFrame:
     )
 
 
-def cart_snapshots(seq_lines: DataFrame) -> DataFrame:
+def cart_snapshots(seq_lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """For each line, the state of its cart just before the line was added.
 
     Running counts and flags over ``rowsBetween(unboundedPreceding, -1)`` of the
@@ -61,8 +61,9 @@ def cart_snapshots(seq_lines: DataFrame) -> DataFrame:
     )
     cat = F.col("item_category")
     flags = {f"has_{p}": F.coalesce(F.max((cat == p).cast("int")).over(w), F.lit(0)) == 1 for p in MEAL_PARTS}
+    keep = list(keep or [])
     out = seq_lines.select(
-        "order_id",
+        "order_id", *keep,
         F.col("sequence_in_cart").alias("sequence"),
         F.count(F.lit(1)).over(w).cast("int").alias("cart_item_count"),
         F.round(F.coalesce(F.sum(F.col("item_price").cast("decimal(18,2)")).over(w), F.lit(0)).cast("double"), 2)
@@ -72,7 +73,7 @@ def cart_snapshots(seq_lines: DataFrame) -> DataFrame:
         F.col("item_category").alias("next_item_category"),
     )
     return out.select(
-        "order_id", "sequence", "cart_item_count", "cart_total_value",
+        "order_id", *keep, "sequence", "cart_item_count", "cart_total_value",
         "has_main_course", "has_beverage", "has_dessert", "has_starter", "has_bread",
         completeness(F.col("has_main_course"), F.col("has_beverage"), F.col("has_dessert"),
                      F.col("has_starter"), F.col("has_bread")).alias("meal_completeness_score"),

@@ -24,6 +24,7 @@ from cartwise.functions.calendar import calendar_columns
 from cartwise.functions.columns import city_tier, clamp
 from cartwise.operators import metrics
 from cartwise.plans.training import TrainingSet, fit_scaler
+from cartwise.sources.storage import exists, write_text
 from cartwise.sources.tables import RawTables
 
 GBT_PARAMS = dict(maxIter=200, maxDepth=5, stepSize=0.08, subsamplingRate=0.8, minInstancesPerNode=20, seed=42)
@@ -96,13 +97,12 @@ class Rankers:
             return self._models[name]
         path = self.model_path(name)
         done = os.path.join(path, "features.json")
-        if os.path.exists(done) and not self.refit:
+        if exists(self.spark, done) and not self.refit:
             m = PipelineModel.load(path)
         else:
             m = self._fit(name)
             m.write().overwrite().save(path)
-            with open(done, "w") as fh:
-                json.dump({"features": self.features, "label": config.LABEL}, fh)
+            write_text(self.spark, done, json.dumps({"features": self.features, "label": config.LABEL}))
         self._models[name] = m
         return m
 

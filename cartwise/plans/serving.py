@@ -23,9 +23,10 @@ from cartwise.sources.tables import RawTables
 class ServingInputs:
     """Shared, lazily built inputs of the serving jobs for one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, requests: DataFrame | None = None):
         self.spark = spark
         self.tables = RawTables(spark, data_dir)
+        self._requests = requests
         self._parsed = None
 
     @property
@@ -34,7 +35,8 @@ class ServingInputs:
 
     def parsed(self) -> DataFrame:
         if self._parsed is None:
-            self._parsed = req.parse_requests(self.tables.clean_requests())
+            raw = self._requests if self._requests is not None else self.tables.clean_requests()
+            self._parsed = req.parse_requests(raw)
         return self._parsed
 
     def valid(self) -> DataFrame:

@@ -19,15 +19,26 @@ from cartwise import config
 from cartwise.operators import carts, complements, features
 from cartwise.plans.features import FeatureInputs
 from cartwise.session import checkpoint_dir
+from cartwise.sources.storage import exists, fingerprint
+from cartwise.sources.tables import TABLES, table_path
 
 ID_COLUMNS = ["interaction_id", "order_id", "snapshot_seq", "user_id", "restaurant_id", "recommended_item_id"]
 SPLITS = ["train", "validation", "test"]
 
 
+# Bumped whenever derived-table logic changes, so earlier outputs are never reused.
+WORKSPACE_VERSION = "1"
+
+
 def workspace(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A folder for this data set's derived tables under the shared checkpoint folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_dir(spark), "cartwise", tag, name)
+    """A folder for this data set's derived tables under the shared checkpoint folder.
+
+    The folder name digests the input tables' sizes and modification times and
+    the logic version, so changed inputs or code never pick up stale outputs.
+    """
+    tag = fingerprint(spark, [table_path(data_dir, t) for t in TABLES])
+    key = hashlib.sha1(f"{data_dir}|{tag}|{WORKSPACE_VERSION}".encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_dir(spark), "cartwise", key, name)
 
 
 def build_master(f: FeatureInputs, spark: SparkSession) -> DataFrame:
@@ -98,7 +109,7 @@ class TrainingSet:
         return os.path.join(self.out_dir, "manifest")
 
     def _done(self) -> bool:
-        return os.path.exists(os.path.join(self.manifest_path, "_SUCCESS"))
+        return exists(self.spark, os.path.join(self.manifest_path, "_SUCCESS"))
 
     def build(self, force: bool = False) -> "TrainingSet":
         """Write feature tables, the splits partitioned by split, and the manifest (rerunnable)."""
