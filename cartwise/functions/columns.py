@@ -23,6 +23,17 @@ def lookup(c: str | Column, mapping: Mapping[str, object], default: object) -> C
     return F.coalesce(F.try_element_at(m, col_of(c)), F.lit(default))
 
 
+def round_to(c: str | Column, digits: int) -> Column:
+    """Round a double half away from zero on its binary value: sign(x) * floor(|x| * 10^d + 0.5) / 10^d.
+
+    Unlike ``round`` (which rounds the shortest decimal text), this gives the
+    same result as IEEE arithmetic in other engines, e.g. 0.02405 -> 0.024.
+    """
+    x = col_of(c).cast("double")
+    p = F.lit(float(10 ** digits))
+    return F.signum(x) * F.floor(F.abs(x) * p + F.lit(0.5)) / p
+
+
 def clamp(c: str | Column, lo: float, hi: float) -> Column:
     return F.least(F.greatest(col_of(c), F.lit(lo)), F.lit(hi))
 
@@ -52,7 +63,7 @@ def completeness(main: Column, beverage: Column, dessert: Column, starter: Colum
         + F.lit(w["starter"]) * flag(starter)
         + F.lit(w["bread"]) * flag(bread)
     )
-    return F.round(total, 4)
+    return round_to(total, 4)
 
 
 def hash_order(*cols: str | Column, seed: int = config.HASH_SEED) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwise import config
-from cartwise.functions.columns import clamp
+from cartwise.functions.columns import clamp, round_to
 
 
 def priors_table(spark: SparkSession, priors: dict | None = None) -> DataFrame:
@@ -47,11 +47,11 @@ def complement_pairs(menu: DataFrame, priors: DataFrame,
         .join(top_targets, ["restaurant_id", "target_category"])
         .filter(F.col("item_id_1") != F.col("item_id_2"))
     )
-    score = F.round(clamp(F.col("prior") * F.col("target_pop"), 0.0, 1.0), 4)
+    score = round_to(clamp(F.col("prior") * F.col("target_pop"), 0.0, 1.0), 4)
     return edges.select(
         "item_id_1", "item_id_2", "restaurant_id",
         score.alias("complementarity_score"),
-    ).withColumn("co_occurrence_score", F.round(F.lit(0.9) * F.col("complementarity_score"), 4))
+    ).withColumn("co_occurrence_score", round_to(F.lit(0.9) * F.col("complementarity_score"), 4))
 
 
 def complement_index(edges: DataFrame, k: int = 20) -> DataFrame:

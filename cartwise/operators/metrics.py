@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.functions.columns import round_to
+
 BUCKETS = 64
 
 
@@ -160,7 +162,7 @@ def evaluate(rows: DataFrame, group: list[str] | None = None, score: str = "scor
     a = auc_ap(rows, g, score, label)
     t = global_topk_metrics(rows, score, label, tie, g)
     j = t.crossJoin(a) if not g else t.join(a, g)
-    rnd = (lambda c: F.round(c, digits)) if digits is not None else (lambda c: c)
+    rnd = (lambda c: round_to(c, digits)) if digits is not None else (lambda c: c)
     return j.select(*g, *[rnd(F.col(c)).alias(c) for c in METRIC_COLUMNS], "n_rows", "positive_rate")
 
 

@@ -109,3 +109,57 @@ def fallback_replay_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     per = mean_slate_metrics(metrics.slate_metrics(rows, SLATE)).select(
         "mean_precision_at_10", "mean_ndcg_at_10", "mrr")
     return auc.crossJoin(per)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what the jobs above return.
+
+POPULARITY_ROWS_SQL = """
+  (SELECT i.interaction_id, i.order_id, i.snapshot_seq, CAST(coalesce(i.item_added, false) AS INTEGER) AS label,
+          coalesce(m.popularity_score, 0.0) AS score
+   FROM (SELECT DISTINCT * FROM impressions) i LEFT JOIN menu_items m ON m.item_id = i.recommended_item_id)
+"""
+
+SLATE_METRICS_SQL = f"""
+  (SELECT order_id, snapshot_seq,
+          sum(label) FILTER (WHERE rk <= 10) / least(count(*), 10) AS precision,
+          CASE WHEN sum(label) > 0 THEN coalesce(sum(label) FILTER (WHERE rk <= 10), 0) / sum(label) ELSE 0.0 END
+            AS recall,
+          CASE WHEN sum(label) > 0 THEN
+            coalesce(sum(label / log2(rk + 1)) FILTER (WHERE rk <= 10), 0) /
+            ((SELECT sum(1 / log2(g + 1)) FROM range(1, CAST(least(sum(label), 10) AS BIGINT) + 1) t(g)) + 1e-9)
+          ELSE 0.0 END AS ndcg,
+          coalesce(1.0 / min(rk) FILTER (WHERE label = 1), 0.0) AS rr
+   FROM (SELECT *, row_number() OVER (PARTITION BY order_id, snapshot_seq ORDER BY score DESC, interaction_id) AS rk
+         FROM {POPULARITY_ROWS_SQL})
+   GROUP BY order_id, snapshot_seq)
+"""
+
+PRECISION_AT_K_SQL = f"SELECT order_id, snapshot_seq, precision FROM {SLATE_METRICS_SQL}"
+RECALL_AT_K_SQL = f"SELECT order_id, snapshot_seq, recall FROM {SLATE_METRICS_SQL}"
+NDCG_AT_K_SQL = f"SELECT order_id, snapshot_seq, ndcg FROM {SLATE_METRICS_SQL}"
+RECIPROCAL_RANK_SQL = f"SELECT order_id, snapshot_seq, rr FROM {SLATE_METRICS_SQL}"
+
+PER_CART_RANKING_METRICS_SQL = f"""
+SELECT count(*) AS slates, count(*) FILTER (WHERE recall > 0 OR rr > 0) AS slates_with_positive,
+       avg(precision) AS mean_precision_at_10, avg(recall) AS mean_recall_at_10, avg(ndcg) AS mean_ndcg_at_10,
+       avg(rr) AS mrr
+FROM {SLATE_METRICS_SQL}
+"""
+
+ROC_AUC_SQL = f"""
+WITH r AS {POPULARITY_ROWS_SQL},
+s AS (SELECT score, sum(label) AS p, count(*) - sum(label) AS n FROM r GROUP BY score),
+c AS (SELECT *, coalesce(sum(p) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+                AS tp_above FROM s)
+SELECT CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(n * (tp_above + p / 2.0)) / (sum(p) * sum(n)) END AS auc,
+       CAST(sum(p) AS BIGINT) AS positives, CAST(sum(n) AS BIGINT) AS negatives
+FROM c
+"""
+
+AVERAGE_PRECISION_SQL = f"""
+WITH r AS {POPULARITY_ROWS_SQL},
+s AS (SELECT score, sum(label) AS p, count(*) AS t FROM r GROUP BY score),
+c AS (SELECT *, sum(p) OVER (ORDER BY score DESC) AS tp, sum(t) OVER (ORDER BY score DESC) AS tt FROM s)
+SELECT CASE WHEN sum(p) > 0 THEN sum(p * tp / tt) / sum(p) END AS ap FROM c
+"""

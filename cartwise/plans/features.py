@@ -186,3 +186,252 @@ def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         row("acceptance_rate", F.lit("all"), F.col("a")).alias("r"))
     u = seg.unionByName(cat).unionByName(users).unionByName(cuis).unionByName(orders).unionByName(acc)
     return u.select("r.metric", "r.value_label", "r.value")
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their names)
+# that state what the jobs above return; the tests compare both engines.
+
+DISTINCT_LINES_SQL = """
+  (SELECT DISTINCT * FROM order_lines)
+"""
+
+SEQUENCED_LINES_SQL = f"""
+  (SELECT *, CAST(row_number() OVER (PARTITION BY order_id ORDER BY added_at, order_item_id) AS INTEGER)
+          AS sequence_in_cart
+   FROM {DISTINCT_LINES_SQL})
+"""
+
+CART_SEQUENCE_SQL = f"""
+SELECT order_item_id, order_id, item_id, sequence_in_cart, sequence_in_cart > 1 AS is_add_on
+FROM {SEQUENCED_LINES_SQL}
+"""
+
+ORDER_ROLLUP_SQL = f"""
+SELECT o.order_id,
+       CAST(coalesce(l.n, 0) AS INTEGER) AS total_items,
+       round(coalesce(l.v, 0), 2) AS total_value,
+       round(greatest(50.0, coalesce(l.v, 0) - coalesce(o.discount_amount, 0.0)), 2) AS final_value
+FROM food_orders o
+LEFT JOIN (SELECT order_id, count(*) AS n, CAST(sum(CAST(item_price AS DECIMAL(18,2))) AS DOUBLE) AS v
+           FROM {DISTINCT_LINES_SQL} GROUP BY order_id) l USING (order_id)
+"""
+
+CART_SNAPSHOTS_SQL = f"""
+WITH s AS (
+  SELECT order_id, sequence_in_cart AS sequence,
+         CAST(count(*) OVER w AS INTEGER) AS cart_item_count,
+         round(coalesce(CAST(sum(CAST(item_price AS DECIMAL(18,2))) OVER w AS DOUBLE), 0), 2) AS cart_total_value,
+         coalesce(bool_or(item_category = 'main_course') OVER w, false) AS has_main_course,
+         coalesce(bool_or(item_category = 'beverage') OVER w, false) AS has_beverage,
+         coalesce(bool_or(item_category = 'dessert') OVER w, false) AS has_dessert,
+         coalesce(bool_or(item_category = 'starter') OVER w, false) AS has_starter,
+         coalesce(bool_or(item_category = 'bread') OVER w, false) AS has_bread,
+         item_id AS next_item_added, item_category AS next_item_category
+  FROM {SEQUENCED_LINES_SQL}
+  WINDOW w AS (PARTITION BY order_id ORDER BY sequence_in_cart ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT order_id, sequence, cart_item_count, cart_total_value, has_main_course, has_beverage, has_dessert,
+       has_starter, has_bread,
+       round(0.4 * CAST(has_main_course AS INT) + 0.2 * CAST(has_beverage AS INT)
+             + 0.15 * CAST(has_dessert AS INT) + 0.15 * CAST(has_starter AS INT)
+             + 0.10 * CAST(has_bread AS INT), 4) AS meal_completeness_score,
+       next_item_added, next_item_category
+FROM s
+"""
+
+CALENDAR_CONTEXT_SQL = """
+SELECT order_id, CAST(ordered_at AS DATE) AS order_date, CAST(hour(ordered_at) AS INTEGER) AS hour,
+       CAST(isodow(ordered_at) - 1 AS INTEGER) AS weekday, isodow(ordered_at) - 1 >= 5 AS is_weekend,
+       CASE WHEN ordered_at IS NULL THEN NULL
+            WHEN hour(ordered_at) BETWEEN 6 AND 10 THEN 'breakfast'
+            WHEN hour(ordered_at) BETWEEN 11 AND 14 THEN 'lunch'
+            WHEN hour(ordered_at) BETWEEN 15 AND 17 THEN 'snack'
+            WHEN hour(ordered_at) BETWEEN 18 AND 22 THEN 'dinner' ELSE 'late_night' END AS meal_time,
+       hour(ordered_at) BETWEEN 12 AND 14 OR hour(ordered_at) BETWEEN 19 AND 21 AS is_peak_hour,
+       CASE WHEN ordered_at IS NULL THEN NULL
+            WHEN month(ordered_at) BETWEEN 4 AND 6 THEN 'summer'
+            WHEN month(ordered_at) BETWEEN 7 AND 9 THEN 'monsoon'
+            WHEN month(ordered_at) BETWEEN 10 AND 11 THEN 'festival' ELSE 'winter' END AS season,
+       CASE WHEN ordered_at IS NULL THEN NULL
+            WHEN month(ordered_at) = 10 AND day(ordered_at) BETWEEN 20 AND 25 THEN 'diwali'
+            WHEN month(ordered_at) = 3 AND day(ordered_at) BETWEEN 20 AND 25 THEN 'holi'
+            WHEN month(ordered_at) = 4 AND day(ordered_at) BETWEEN 10 AND 15 THEN 'eid'
+            WHEN month(ordered_at) = 12 AND day(ordered_at) BETWEEN 24 AND 31 THEN 'christmas'
+            WHEN month(ordered_at) = 1 AND day(ordered_at) BETWEEN 1 AND 3 THEN 'new_year'
+            ELSE 'none' END AS festival
+FROM food_orders
+"""
+
+ORDINAL_ENCODE_SQL = """
+SELECT user_id,
+       CAST(CASE user_segment WHEN 'new' THEN 0 WHEN 'occasional' THEN 1 WHEN 'regular' THEN 2
+            WHEN 'frequent' THEN 3 WHEN 'power' THEN 4 ELSE 1 END AS INTEGER) AS segment_enc,
+       CAST(CASE budget_tier WHEN 'budget' THEN 0 WHEN 'midrange' THEN 1 WHEN 'premium' THEN 2 ELSE 1 END
+            AS INTEGER) AS budget_enc,
+       CAST(CASE zone_type WHEN 'student' THEN 0 WHEN 'business' THEN 1 WHEN 'residential' THEN 2
+            WHEN 'ithub' THEN 3 ELSE 0 END AS INTEGER) AS zone_enc,
+       CAST(CASE meal_time_pattern WHEN 'all' THEN 0 WHEN 'lunch_dinner' THEN 1 WHEN 'dinner_only' THEN 2
+            WHEN 'lunch_only' THEN 3 WHEN 'random' THEN 4 ELSE 0 END AS INTEGER) AS meal_pattern_enc,
+       CAST(CASE WHEN city IN ('Jaipur', 'Lucknow', 'Chandigarh', 'Indore', 'Bhopal', 'Surat') THEN 0
+            WHEN city IN ('Pune', 'Kolkata', 'Chennai', 'Ahmedabad') THEN 1
+            WHEN city IN ('Mumbai', 'Delhi', 'Bangalore', 'Hyderabad') THEN 2 ELSE 0 END AS INTEGER)
+            AS city_tier_enc
+FROM users
+"""
+
+LABEL_ENCODE_SQL = """
+SELECT cuisine_type, CAST(row_number() OVER (ORDER BY CAST(cuisine_type AS BLOB)) - 1 AS INTEGER) AS code,
+       restaurant_count
+FROM (SELECT coalesce(cuisine_type, 'Other') AS cuisine_type, count(*) AS restaurant_count
+      FROM restaurants GROUP BY 1)
+"""
+
+COLD_START_FLAGS_SQL = """
+SELECT 'user' AS entity, user_id AS entity_id, coalesce(total_orders <= 2, false) AS is_cold,
+       coalesce(total_orders BETWEEN 3 AND 10, false) AS is_warming FROM users
+UNION ALL
+SELECT 'restaurant', restaurant_id, coalesce(age_days < 30, false), coalesce(age_days < 90, false) FROM restaurants
+"""
+
+POSITION_BIAS_SQL = """
+SELECT DISTINCT interaction_id, 1.0 / ln(1 + CAST(coalesce(recommendation_position, 5) AS DOUBLE)) AS position_bias,
+       CAST(coalesce(item_added, false) AS INTEGER) AS label
+FROM impressions
+"""
+
+TEMPORAL_SPLIT_SQL = """
+WITH d AS (SELECT order_id, CAST(ordered_at AS DATE) AS order_date FROM food_orders WHERE ordered_at IS NOT NULL),
+b AS (SELECT min(order_date) AS lo, max(order_date) AS hi FROM d)
+SELECT order_id, order_date,
+       CASE WHEN order_date < lo + CAST(floor((hi - lo) * 0.8) AS INTEGER) THEN 'train'
+            WHEN order_date >= lo + CAST(floor((hi - lo) * 0.9) AS INTEGER) THEN 'test'
+            ELSE 'validation' END AS split
+FROM d, b
+"""
+
+USER_ORDER_STATS_SQL = f"""
+WITH o AS (
+  SELECT f.order_id, f.user_id, f.has_offer, r.final_value,
+         coalesce(isodow(f.ordered_at) - 1 >= 5, false) AS wk,
+         coalesce(hour(f.ordered_at) BETWEEN 12 AND 14 OR hour(f.ordered_at) BETWEEN 19 AND 21, false) AS pk
+  FROM food_orders f JOIN ({ORDER_ROLLUP_SQL}) r USING (order_id))
+SELECT user_id, count(*) AS order_count, avg(final_value) AS avg_final_value,
+       coalesce(stddev_samp(final_value), 0.0) AS std_final_value,
+       CAST(sum(CAST(final_value AS DECIMAL(18,2))) AS DOUBLE) AS sum_final_value,
+       count(*) FILTER (WHERE wk) AS weekend_orders, count(*) FILTER (WHERE pk) AS peak_orders,
+       count(*) FILTER (WHERE coalesce(has_offer, false)) AS offer_orders,
+       count(*) FILTER (WHERE wk) / count(*) AS weekend_rate,
+       count(*) FILTER (WHERE pk) / count(*) AS peak_rate,
+       count(*) FILTER (WHERE coalesce(has_offer, false)) / count(*) AS offer_rate
+FROM o GROUP BY user_id
+"""
+
+USER_CATEGORY_MIX_SQL = f"""
+WITH l AS (SELECT user_id, item_category FROM {DISTINCT_LINES_SQL}),
+t AS (SELECT user_id, count(*) AS total_lines FROM l GROUP BY user_id),
+c AS (SELECT unnest(['main_course', 'starter', 'side', 'bread', 'beverage', 'dessert', 'combo']) AS category)
+SELECT t.user_id, c.category,
+       (SELECT count(*) FROM l WHERE l.user_id = t.user_id AND l.item_category = c.category) AS line_count,
+       t.total_lines,
+       (SELECT count(*) FROM l WHERE l.user_id = t.user_id AND l.item_category = c.category) / t.total_lines AS rate
+FROM t CROSS JOIN c
+"""
+
+MENU_INDEX_SQL = """
+SELECT r.restaurant_id, coalesce(list_sort(m.ids), []) AS item_ids, CAST(coalesce(len(m.ids), 0) AS INTEGER) AS menu_size
+FROM restaurants r LEFT JOIN (SELECT restaurant_id, list(item_id) AS ids FROM menu_items GROUP BY 1) m USING (restaurant_id)
+"""
+
+ITEM_FEATURES_SQL = f"""
+WITH l AS (SELECT item_id, count(*) AS n, count(*) FILTER (WHERE sequence_in_cart > 1) AS a
+           FROM {SEQUENCED_LINES_SQL} GROUP BY item_id)
+SELECT m.item_id, coalesce(l.n, 0) AS item_line_count, ln(1 + coalesce(l.n, 0)) AS item_log_count,
+       coalesce(l.a, 0) AS addon_count, CASE WHEN coalesce(l.n, 0) > 0 THEN l.a / l.n ELSE 0.0 END AS addon_ratio,
+       ln(1 + m.price) AS log_price, m.item_rating / 5.0 AS rating_norm, m.popularity_score AS pop_score,
+       CAST(CASE m.category WHEN 'main_course' THEN 0 WHEN 'starter' THEN 1 WHEN 'side' THEN 2 WHEN 'bread' THEN 3
+            WHEN 'beverage' THEN 4 WHEN 'dessert' THEN 5 WHEN 'combo' THEN 6 ELSE 0 END AS INTEGER) AS category_enc,
+       CAST(CASE m.availability WHEN 'all_day' THEN 0 WHEN 'morning_only' THEN 1 WHEN 'evening_only' THEN 2
+            WHEN 'lunch_dinner' THEN 3 ELSE 0 END AS INTEGER) AS avail_enc
+FROM menu_items m LEFT JOIN l USING (item_id)
+"""
+
+RESTAURANT_FEATURES_SQL = f"""
+WITH o AS (
+  SELECT f.restaurant_id, r.final_value,
+         coalesce(isodow(f.ordered_at) - 1 >= 5, false) AS wk,
+         coalesce(hour(f.ordered_at) BETWEEN 12 AND 14 OR hour(f.ordered_at) BETWEEN 19 AND 21, false) AS pk
+  FROM food_orders f JOIN ({ORDER_ROLLUP_SQL}) r USING (order_id)),
+a AS (SELECT restaurant_id, count(*) AS n, avg(final_value) AS aov, avg(CAST(wk AS DOUBLE)) AS wr,
+             avg(CAST(pk AS DOUBLE)) AS pr FROM o GROUP BY restaurant_id)
+SELECT r.restaurant_id, coalesce(a.n, 0) AS rest_order_count, ln(1 + coalesce(a.n, 0)) AS rest_log_orders,
+       coalesce(a.aov, r.avg_order_value) AS rest_avg_order_value, coalesce(a.wr, 0.28) AS rest_weekend_rate,
+       coalesce(a.pr, 0.35) AS rest_peak_rate, r.price_range / 4.0 AS rest_price_norm,
+       r.restaurant_rating / 5.0 AS rest_rating_norm,
+       CAST(CASE r.restaurant_type WHEN 'chain' THEN 0 WHEN 'independent_premium' THEN 1 WHEN 'local_favorite' THEN 2
+            WHEN 'cloud_kitchen' THEN 3 WHEN 'street_food' THEN 4 ELSE 2 END AS INTEGER) AS rtype_enc
+FROM restaurants r LEFT JOIN a USING (restaurant_id)
+"""
+
+DIET_FILTER_SQL = """
+WITH vo AS (SELECT o.order_id, o.restaurant_id FROM food_orders o JOIN users u USING (user_id)
+            WHERE u.veg_preference),
+rv AS (SELECT restaurant_id, bool_or(coalesce(is_veg, false)) AS any_veg FROM menu_items GROUP BY 1)
+SELECT vo.order_id, m.item_id
+FROM vo JOIN menu_items m USING (restaurant_id) JOIN rv USING (restaurant_id)
+WHERE coalesce(m.is_veg, false) OR NOT rv.any_veg
+"""
+
+AVAILABILITY_FILTER_SQL = """
+SELECT m.restaurant_id, t.meal_time, m.item_id
+FROM menu_items m JOIN (VALUES ('breakfast', 'all_day'), ('breakfast', 'morning_only'), ('lunch', 'all_day'),
+     ('lunch', 'lunch_dinner'), ('snack', 'all_day'), ('snack', 'evening_only'), ('dinner', 'all_day'),
+     ('dinner', 'lunch_dinner'), ('late_night', 'all_day')) t(meal_time, availability)
+  ON m.availability = t.availability
+"""
+
+COMPLEMENT_PAIRS_SQL = """
+WITH priors(sc, tc, p) AS (VALUES
+  ('main_course', 'side', 0.65), ('main_course', 'bread', 0.55), ('main_course', 'beverage', 0.60),
+  ('main_course', 'dessert', 0.50), ('main_course', 'starter', 0.30), ('starter', 'main_course', 0.80),
+  ('starter', 'beverage', 0.55), ('side', 'main_course', 0.70), ('side', 'bread', 0.45), ('side', 'beverage', 0.40),
+  ('bread', 'main_course', 0.75), ('bread', 'side', 0.50), ('beverage', 'dessert', 0.35),
+  ('combo', 'beverage', 0.65), ('combo', 'dessert', 0.40)),
+t AS (SELECT item_id, restaurant_id, category, coalesce(popularity_score, 0.0) AS pop,
+             row_number() OVER (PARTITION BY restaurant_id, category ORDER BY coalesce(popularity_score, 0.0) DESC,
+                                item_id) AS r
+      FROM menu_items),
+e AS (SELECT s.item_id AS item_id_1, t.item_id AS item_id_2, s.restaurant_id,
+             round(least(greatest(CAST(p.p AS DOUBLE) * t.pop, 0.0), 1.0), 4) AS complementarity_score
+      FROM menu_items s JOIN priors p ON s.category = p.sc
+      JOIN t ON t.restaurant_id = s.restaurant_id AND t.category = p.tc AND t.r <= 3
+      WHERE s.item_id <> t.item_id)
+SELECT item_id_1, item_id_2, restaurant_id, complementarity_score,
+       round(0.9 * complementarity_score, 4) AS co_occurrence_score
+FROM e
+"""
+
+COMPLEMENT_INDEX_SQL = f"""
+SELECT item_id_1, CAST(rank AS INTEGER) AS rank, item_id_2, complementarity_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_id_1 ORDER BY complementarity_score DESC, item_id_2) AS rank
+  FROM ({COMPLEMENT_PAIRS_SQL})) WHERE rank <= 20
+"""
+
+TOP_PAIRS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY complementarity_score DESC, item_id_1, item_id_2) AS BIGINT) AS rank,
+       item_id_1, item_id_2, complementarity_score
+FROM ({COMPLEMENT_PAIRS_SQL}) QUALIFY rank <= 500000
+"""
+
+COOCCURRENCE_COMPLEMENTS_SQL = f"""
+WITH f AS (SELECT order_id, restaurant_id, item_id, min(sequence_in_cart) AS s
+           FROM {SEQUENCED_LINES_SQL} GROUP BY ALL),
+sup AS (SELECT a.restaurant_id, a.item_id AS item_a, b.item_id AS item_b, count(DISTINCT a.order_id) AS support
+        FROM f a JOIN f b ON a.order_id = b.order_id AND a.s < b.s AND a.item_id <> b.item_id GROUP BY ALL
+        HAVING count(DISTINCT a.order_id) >= 2),
+io AS (SELECT restaurant_id, item_id, count(DISTINCT order_id) AS n FROM f GROUP BY ALL),
+ro AS (SELECT restaurant_id, count(DISTINCT order_id) AS n FROM f GROUP BY ALL)
+SELECT s.restaurant_id, s.item_a, s.item_b, s.support, s.support / a.n AS confidence,
+       (s.support / a.n) / (b.n / ro.n) AS lift
+FROM sup s JOIN io a ON a.restaurant_id = s.restaurant_id AND a.item_id = s.item_a
+JOIN io b ON b.restaurant_id = s.restaurant_id AND b.item_id = s.item_b JOIN ro ON ro.restaurant_id = s.restaurant_id
+"""

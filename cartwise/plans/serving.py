@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwise import config
 from cartwise.functions.calendar import context_codes, is_peak_hour, meal_time, parse_local_time
-from cartwise.functions.columns import city_tier, lookup
+from cartwise.functions.columns import city_tier, lookup, round_to
 from cartwise.functions.sizing import broadcast_if_small
 from cartwise.operators import candidates as cand
 from cartwise.operators import carts, complements, ranking
@@ -165,7 +165,7 @@ def nest_responses(valid: DataFrame, strategy: DataFrame, recs: DataFrame) -> Da
     """One response row per request: ordered add-ons (score to 4 places) and the strategy used."""
     item = F.struct(
         F.col("rank"), F.col("item_id"), F.col("item_name"), F.col("category"), F.col("price"),
-        F.round("score", 4).alias("score"), F.col("strategy"),
+        round_to("score", 4).alias("score"), F.col("strategy"),
     )
     nested = recs.groupBy("request_id").agg(F.array_sort(F.collect_list(item)).alias("_recs"))
     out = strategy.join(nested, "request_id", "left")
