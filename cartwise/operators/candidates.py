@@ -18,7 +18,9 @@ from cartwise.functions.columns import hash_order
 SOURCES = ["complement", "meal_gap", "bestseller", "explore"]
 GAP_ORDER = ["beverage", "dessert", "side", "bread"]
 
-_ITEM_COLS = ["item_name", "category", "price", "popularity_score", "is_bestseller"]
+# Only the columns scoring and re-ranking need ride through the shuffles; names
+# and prices are attached to the few kept rows at the end.
+_ITEM_COLS = ["category", "popularity_score", "is_bestseller"]
 
 
 def needed_categories(cats: Column) -> Column:

@@ -15,6 +15,7 @@ from cartwise.functions.calendar import context_codes, is_peak_hour, meal_time,
 from cartwise.functions.columns import city_tier, lookup, round_to
 from cartwise.functions.sizing import broadcast_if_small
 from cartwise.operators import candidates as cand
+from cartwise.session import checkpoint_dir
 from cartwise.operators import carts, complements, ranking
 from cartwise.sources import requests as req
 from cartwise.sources.tables import RawTables
@@ -34,9 +35,17 @@ class ServingInputs:
         return self.tables.menu_items
 
     def parsed(self) -> DataFrame:
+        """Requests de-duplicated and parsed once, then checkpointed to the shared folder.
+
+        Every branch of the serving plan (cart lines, cart state, menu join,
+        strategy) starts from this frame; the reliable checkpoint keeps the
+        JSON parsing from running once per branch and cuts the lineage, so a
+        lost executor re-reads the checkpoint instead of re-parsing.
+        """
         if self._parsed is None:
             raw = self._requests if self._requests is not None else self.tables.clean_requests()
-            self._parsed = req.parse_requests(raw)
+            checkpoint_dir(self.spark)
+            self._parsed = req.parse_requests(raw).checkpoint(eager=True)
         return self._parsed
 
     def valid(self) -> DataFrame:
@@ -149,6 +158,8 @@ def rerank_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_frame(s: ServingInputs, scored: DataFrame) -> DataFrame:
     ranked = ranking.rank_candidates(scored)
     top = ranking.rerank_category(ranked)
+    details = broadcast_if_small(s.menu.select("item_id", "item_name", "price"))
+    top = top.join(details, "item_id")
     return top.join(s.strategy().select("request_id", "strategy"), "request_id").select(
         "request_id", F.col("final_rank").alias("rank"), "item_id", "item_name", "category", "price",
         "score", "strategy",
