@@ -71,6 +71,14 @@ def hash_order(*cols: str | Column, seed: int = config.HASH_SEED) -> Column:
     return F.xxhash64(F.lit(seed), *[col_of(c) for c in cols])
 
 
+def portable_hash_order(*cols: str | Column, seed: int = config.HASH_SEED) -> Column:
+    """A repeatable sort key that SQL engines can reproduce: the first 32 bits of
+    ``md5('seed:col1:col2...')`` as an integer.  Used where an arbitrary but
+    checkable order is wanted (exploration candidates)."""
+    text = F.concat_ws(":", F.lit(str(seed)), *[col_of(c).cast("string") for c in cols])
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+
+
 def norm_cdf(x: str | Column) -> Column:
     """Standard normal distribution function as a pure expression.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise import config
-from cartwise.functions.columns import hash_order
+from cartwise.functions.columns import portable_hash_order
 
 SOURCES = ["complement", "meal_gap", "bestseller", "explore"]
 GAP_ORDER = ["beverage", "dessert", "side", "bread"]
@@ -105,7 +105,7 @@ def candidate_union(req_menu: DataFrame, comp_rows: DataFrame, cand_k: int, boos
     )
     k1 = (
         F.when(src == 0, F.col("k1")).when(src == 1, F.col("k1")).when(src == 2, F.col("_bs_rank"))
-        .when(src == 3, hash_order("request_id", "item_id"))
+        .when(src == 3, portable_hash_order("request_id", "item_id"))
     )
     k2 = F.when(src == 0, F.col("k2")).otherwise(F.lit(0))
     return u.select("request_id", "item_id", *_ITEM_COLS, src.alias("src"), k1.alias("k1"),

@@ -298,3 +298,177 @@ def rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
         "restaurant_id",
     )
     return ranking.rule_score(c, state, s.tables.users)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (views rec_requests, menu_items, users)
+# stating what the serving jobs return, composed from shared common tables.
+
+SERVING_CTES = """
+req AS (SELECT request_id, any_value(received_at) AS received_at,
+               CASE WHEN json_valid(any_value(body)) THEN any_value(body) END AS body
+        FROM rec_requests GROUP BY request_id),
+valid AS (SELECT request_id, received_at, body,
+                 CAST(json_extract(body, '$.user_id') AS BIGINT) AS user_id,
+                 CAST(json_extract(body, '$.restaurant_id') AS BIGINT) AS restaurant_id,
+                 CAST(coalesce(json_array_length(body, '$.cart_items'), 0) AS BIGINT) AS cart_size
+          FROM req
+          WHERE json_type(body) = 'OBJECT'
+            AND json_type(body, '$.user_id') IN ('BIGINT', 'UBIGINT')
+            AND json_type(body, '$.restaurant_id') IN ('BIGINT', 'UBIGINT')),
+slots AS (SELECT request_id, body, unnest(range(1, cart_size + 1)) AS position FROM valid WHERE cart_size > 0),
+entries AS (SELECT request_id, CAST(position AS INTEGER) AS position,
+                   json_extract(body, '$.cart_items[' || (position - 1) || ']') AS entry FROM slots),
+lines AS (SELECT request_id, position, CAST(json_extract(entry, '$.item_id') AS BIGINT) AS item_id,
+                 CASE WHEN json_type(entry, '$.quantity') IN ('BIGINT', 'UBIGINT')
+                      THEN CAST(json_extract(entry, '$.quantity') AS INTEGER) ELSE 1 END AS quantity
+          FROM entries WHERE json_type(entry, '$.item_id') IN ('BIGINT', 'UBIGINT')),
+state AS (SELECT v.request_id, CAST(count(l.item_id) AS INTEGER) AS cart_item_count,
+                 coalesce(CAST(sum(CAST(m.price AS DECIMAL(18,2))) AS DOUBLE), 0.0) AS cart_value,
+                 list_sort(list_distinct(list(m.category))) AS cart_categories
+          FROM valid v LEFT JOIN lines l USING (request_id) LEFT JOIN menu_items m ON m.item_id = l.item_id
+          GROUP BY v.request_id),
+priors(sc, tc, p) AS (VALUES
+  ('main_course', 'side', 0.65), ('main_course', 'bread', 0.55), ('main_course', 'beverage', 0.60),
+  ('main_course', 'dessert', 0.50), ('main_course', 'starter', 0.30), ('starter', 'main_course', 0.80),
+  ('starter', 'beverage', 0.55), ('side', 'main_course', 0.70), ('side', 'bread', 0.45), ('side', 'beverage', 0.40),
+  ('bread', 'main_course', 0.75), ('bread', 'side', 0.50), ('beverage', 'dessert', 0.35),
+  ('combo', 'beverage', 0.65), ('combo', 'dessert', 0.40)),
+targets AS (SELECT item_id, restaurant_id, category, coalesce(popularity_score, 0.0) AS pop,
+                   row_number() OVER (PARTITION BY restaurant_id, category
+                                      ORDER BY coalesce(popularity_score, 0.0) DESC, item_id) AS r
+            FROM menu_items),
+edges AS (SELECT s.item_id AS item_id_1, t.item_id AS item_id_2,
+                 sign(least(greatest(CAST(p.p AS DOUBLE) * t.pop, 0.0), 1.0))
+                 * floor(abs(least(greatest(CAST(p.p AS DOUBLE) * t.pop, 0.0), 1.0)) * 10000.0 + 0.5) / 10000.0
+                   AS score
+          FROM menu_items s JOIN priors p ON s.category = p.sc
+          JOIN targets t ON t.restaurant_id = s.restaurant_id AND t.category = p.tc AND t.r <= 3
+          WHERE s.item_id <> t.item_id),
+idx AS (SELECT *, row_number() OVER (PARTITION BY item_id_1 ORDER BY score DESC, item_id_2) AS edge_rank FROM edges),
+in_cart AS (SELECT DISTINCT request_id, item_id FROM lines),
+comp_hits AS (SELECT l.request_id, i.item_id_2 AS item_id, l.position, i.edge_rank, i.score
+              FROM lines l JOIN idx i ON i.item_id_1 = l.item_id AND i.edge_rank <= 30
+              WHERE NOT EXISTS (SELECT 1 FROM in_cart c WHERE c.request_id = l.request_id AND c.item_id = i.item_id_2)),
+comp AS (SELECT request_id, item_id, CAST(min(position) AS INTEGER) AS first_cart_position,
+                CAST(arg_min(edge_rank, position * 1000000 + edge_rank) AS INTEGER) AS edge_rank
+         FROM comp_hits GROUP BY ALL),
+boost AS (SELECT request_id, item_id, max(score) AS boost FROM comp_hits WHERE edge_rank <= 10 GROUP BY ALL),
+menu_side AS (SELECT v.request_id, m.item_id, m.category, m.is_bestseller,
+                     CASE WHEN m.category = 'beverage' AND NOT list_contains(s.cart_categories, 'beverage') THEN 1
+                          WHEN m.category = 'dessert' AND NOT list_contains(s.cart_categories, 'dessert') THEN 2
+                          WHEN m.category = 'side' AND NOT list_contains(s.cart_categories, 'side') THEN 3
+                          WHEN m.category = 'bread' AND list_contains(s.cart_categories, 'main_course')
+                               AND NOT list_contains(s.cart_categories, 'bread') THEN 4 END AS gap_pos
+              FROM valid v JOIN state s USING (request_id) JOIN menu_items m ON m.restaurant_id = v.restaurant_id
+              WHERE NOT EXISTS (SELECT 1 FROM in_cart c WHERE c.request_id = v.request_id AND c.item_id = m.item_id)),
+bestsellers AS (SELECT request_id, item_id, row_number() OVER (PARTITION BY request_id ORDER BY item_id) AS bs_rank
+                FROM menu_side WHERE coalesce(is_bestseller, false)),
+proposals AS (
+  SELECT request_id, item_id, 0 AS src, first_cart_position AS k1, edge_rank AS k2 FROM comp
+  UNION ALL SELECT request_id, item_id, 1, gap_pos, 0 FROM menu_side WHERE gap_pos IS NOT NULL
+  UNION ALL SELECT request_id, item_id, 2, bs_rank, 0 FROM bestsellers WHERE bs_rank <= 50
+  UNION ALL SELECT request_id, item_id, 3,
+                   ('0x' || substr(md5('42:' || request_id || ':' || item_id), 1, 8))::BIGINT, 0 FROM menu_side),
+firsts AS (SELECT request_id, item_id, arg_min(src, [src, k1, k2]) AS src, min([src, k1, k2]) AS k
+           FROM proposals GROUP BY ALL),
+cands AS (SELECT request_id, item_id, src, row_number() OVER (PARTITION BY request_id ORDER BY k, item_id) AS source_rank
+          FROM firsts QUALIFY source_rank <= 150),
+scored AS (SELECT c.request_id, c.item_id, c.src, m.category,
+                  CAST(0.5 AS DOUBLE) * coalesce(b.boost, 0.0) + CAST(0.3 AS DOUBLE) * coalesce(m.popularity_score, 0.3)
+                  + CAST(0.2 AS DOUBLE) * CAST(coalesce(m.is_bestseller, false) AS INTEGER) AS score
+           FROM cands c JOIN menu_items m USING (item_id) LEFT JOIN boost b USING (request_id, item_id)),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY score DESC, item_id) AS INTEGER) AS rank,
+                  row_number() OVER (PARTITION BY request_id, category ORDER BY score DESC, item_id) = 1 AS head,
+                  count(*) OVER (PARTITION BY request_id) AS n
+           FROM scored),
+reranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY
+                  CASE WHEN n > 10 THEN CAST(0.7 AS DOUBLE) * score
+                       + (CAST(1.0 AS DOUBLE) - CAST(0.7 AS DOUBLE)) * CASE WHEN head THEN 0.5 ELSE 0.0 END
+                       ELSE -CAST(rank AS DOUBLE) END DESC, score DESC, item_id) AS INTEGER) AS final_rank
+             FROM ranked QUALIFY final_rank <= 10)
+"""
+
+REQUEST_PARSE_SQL = f"""
+WITH {SERVING_CTES}
+SELECT l.request_id, l.position, v.user_id, v.restaurant_id, l.item_id, l.quantity,
+       json_extract_string(v.body, '$.context.timestamp') AS ctx_timestamp,
+       json_extract_string(v.body, '$.context.city') AS ctx_city,
+       json_extract_string(v.body, '$.context.zone') AS ctx_zone
+FROM lines l JOIN valid v USING (request_id)
+UNION ALL
+SELECT request_id, 0, user_id, restaurant_id, NULL, NULL,
+       json_extract_string(body, '$.context.timestamp'), json_extract_string(body, '$.context.city'),
+       json_extract_string(body, '$.context.zone')
+FROM valid WHERE cart_size = 0
+"""
+
+CART_STATE_SQL = f"""
+WITH {SERVING_CTES},
+f AS (SELECT *, list_contains(cart_categories, 'main_course') AS has_main_course,
+             list_contains(cart_categories, 'beverage') AS has_beverage,
+             list_contains(cart_categories, 'dessert') AS has_dessert,
+             list_contains(cart_categories, 'starter') AS has_starter,
+             list_contains(cart_categories, 'bread') AS has_bread FROM state)
+SELECT request_id, cart_item_count, cart_value, cart_categories, has_main_course, has_beverage, has_dessert,
+       has_starter, has_bread,
+       round(0.4 * CAST(has_main_course AS INT) + 0.2 * CAST(has_beverage AS INT) + 0.15 * CAST(has_dessert AS INT)
+             + 0.15 * CAST(has_starter AS INT) + 0.10 * CAST(has_bread AS INT), 4) AS meal_completeness
+FROM f
+"""
+
+CANDIDATES_COMPLEMENT_SQL = f"""
+WITH {SERVING_CTES}
+SELECT request_id, item_id, first_cart_position, edge_rank FROM comp
+"""
+
+CANDIDATES_MEAL_GAP_SQL = f"""
+WITH {SERVING_CTES}
+SELECT request_id, item_id, category FROM menu_side WHERE gap_pos IS NOT NULL
+"""
+
+CANDIDATES_BESTSELLER_SQL = f"""
+WITH {SERVING_CTES}
+SELECT request_id, CAST(bs_rank AS INTEGER) AS rank, item_id FROM bestsellers WHERE bs_rank <= 50
+"""
+
+CANDIDATES_SQL = f"""
+WITH {SERVING_CTES}
+SELECT request_id, item_id, ['complement', 'meal_gap', 'bestseller', 'explore'][src + 1] AS source FROM cands
+"""
+
+CANDIDATES_EXPLORE_SQL = f"""
+WITH {SERVING_CTES}
+SELECT request_id, item_id FROM cands WHERE src = 3
+"""
+
+COMPLEMENT_BOOST_SQL = f"""
+WITH {SERVING_CTES},
+hits AS (SELECT l.request_id, i.item_id_2 AS item_id, i.score
+         FROM (SELECT DISTINCT request_id, item_id FROM lines) l
+         JOIN idx i ON i.item_id_1 = l.item_id AND i.edge_rank <= 10)
+SELECT request_id, item_id, max(score) AS boost FROM hits GROUP BY ALL
+"""
+
+FALLBACK_SCORE_SQL = f"""
+WITH {SERVING_CTES}
+SELECT request_id, item_id, score FROM scored
+"""
+
+RANK_CANDIDATES_SQL = f"""
+WITH {SERVING_CTES}
+SELECT request_id, rank, item_id, category, score FROM ranked
+"""
+
+RERANK_CATEGORY_SQL = f"""
+WITH {SERVING_CTES}
+SELECT request_id, final_rank, item_id, score FROM reranked
+"""
+
+RECOMMEND_SQL = f"""
+WITH {SERVING_CTES}
+SELECT r.request_id, r.final_rank AS rank, r.item_id, m.item_name, m.category, m.price, r.score,
+       CASE WHEN EXISTS (SELECT 1 FROM users u WHERE u.user_id = v.user_id) THEN 'personalized'
+            ELSE 'cold_start' END AS strategy
+FROM reranked r JOIN menu_items m USING (item_id) JOIN valid v USING (request_id)
+"""
