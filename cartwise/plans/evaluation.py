@@ -163,3 +163,19 @@ s AS (SELECT score, sum(label) AS p, count(*) AS t FROM r GROUP BY score),
 c AS (SELECT *, sum(p) OVER (ORDER BY score DESC) AS tp, sum(t) OVER (ORDER BY score DESC) AS tt FROM s)
 SELECT CASE WHEN sum(p) > 0 THEN sum(p * tp / tt) / sum(p) END AS ap FROM c
 """
+
+EVALUATE_MODEL_SQL = f"""
+WITH r AS {POPULARITY_ROWS_SQL},
+k AS (SELECT *, row_number() OVER (ORDER BY score DESC, interaction_id) AS rk FROM r),
+t AS (SELECT count(*) AS n, sum(label) AS pos,
+             sum(label) FILTER (WHERE rk <= 5) AS h5, sum(label) FILTER (WHERE rk <= 10) AS h10,
+             sum(label / log2(rk + 1)) FILTER (WHERE rk <= 10) AS dcg, min(rk) FILTER (WHERE label = 1) AS first
+      FROM k),
+a AS ({ROC_AUC_SQL}), p AS ({AVERAGE_PRECISION_SQL})
+SELECT round(a.auc, 4) AS auc, round(p.ap, 4) AS ap, round(h5 / least(n, 5), 4) AS p_at_5,
+       round(h10 / least(n, 10), 4) AS p_at_10, round(CASE WHEN pos > 0 THEN h10 / pos ELSE 0 END, 4) AS r_at_10,
+       round(dcg / ((SELECT sum(1 / log2(g + 1)) FROM range(1, CAST(least(pos, 10) AS BIGINT) + 1) x(g)) + 1e-9), 4)
+         AS ndcg_at_10,
+       round(coalesce(1.0 / first, 0.0), 4) AS mrr
+FROM t, a, p
+"""

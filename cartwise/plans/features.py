@@ -435,3 +435,65 @@ SELECT s.restaurant_id, s.item_a, s.item_b, s.support, s.support / a.n AS confid
 FROM sup s JOIN io a ON a.restaurant_id = s.restaurant_id AND a.item_id = s.item_a
 JOIN io b ON b.restaurant_id = s.restaurant_id AND b.item_id = s.item_b JOIN ro ON ro.restaurant_id = s.restaurant_id
 """
+
+CONTEXT_FEATURES_SQL = f"""
+WITH c AS ({CALENDAR_CONTEXT_SQL})
+SELECT c.order_id,
+       CAST(CASE meal_time WHEN 'breakfast' THEN 0 WHEN 'lunch' THEN 1 WHEN 'snack' THEN 2 WHEN 'dinner' THEN 3
+            WHEN 'late_night' THEN 4 ELSE 1 END AS INTEGER) AS meal_time_enc,
+       CAST(CASE season WHEN 'summer' THEN 0 WHEN 'monsoon' THEN 1 WHEN 'festival' THEN 2 WHEN 'winter' THEN 3
+            ELSE 3 END AS INTEGER) AS season_enc,
+       CAST(CASE o.weather WHEN 'clear' THEN 0 WHEN 'cloudy' THEN 1 WHEN 'rainy' THEN 2 WHEN 'stormy' THEN 3
+            ELSE 0 END AS INTEGER) AS weather_enc,
+       coalesce(sin(2 * pi() * hour / 24.0), 0.0) AS hour_sin, coalesce(cos(2 * pi() * hour / 24.0), 0.0) AS hour_cos,
+       coalesce(sin(2 * pi() * weekday / 7.0), 0.0) AS dow_sin, coalesce(cos(2 * pi() * weekday / 7.0), 0.0) AS dow_cos,
+       CASE WHEN festival IS NOT NULL AND festival <> 'none' THEN 1 ELSE 0 END AS is_festival,
+       coalesce(CAST(is_weekend AS INTEGER), 0) AS is_weekend, coalesce(CAST(is_peak_hour AS INTEGER), 0) AS is_peak_hour,
+       CAST(CASE WHEN o.city IN ('Mumbai', 'Delhi', 'Bangalore', 'Hyderabad') THEN 2
+            WHEN o.city IN ('Pune', 'Kolkata', 'Chennai', 'Ahmedabad') THEN 1
+            WHEN o.city IN ('Jaipur', 'Lucknow', 'Chandigarh', 'Indore', 'Bhopal', 'Surat') THEN 0 ELSE 1 END AS INTEGER)
+            AS city_tier_enc
+FROM c JOIN food_orders o USING (order_id)
+"""
+
+DATA_PROFILE_SQL = f"""
+SELECT 'users_by_segment' AS metric, coalesce(user_segment, 'null') AS value_label, CAST(count(*) AS DOUBLE) AS value
+FROM users GROUP BY 2
+UNION ALL SELECT 'items_by_category', coalesce(category, 'null'), count(*) FROM menu_items GROUP BY 2
+UNION ALL SELECT 'distinct_cuisines', 'all', count(DISTINCT cuisine_type) FROM restaurants
+UNION ALL SELECT 'cold_start_user_rate', 'all', avg(CAST(coalesce(total_orders <= 2, false) AS DOUBLE)) FROM users
+UNION ALL SELECT 'veg_user_rate', 'all', avg(CAST(coalesce(veg_preference, false) AS DOUBLE)) FROM users
+UNION ALL SELECT 'single_item_order_rate', 'all', avg(CAST(total_items = 1 AS DOUBLE)) FROM ({ORDER_ROLLUP_SQL})
+UNION ALL SELECT 'peak_order_rate', 'all',
+  avg(CAST(coalesce(hour(ordered_at) BETWEEN 12 AND 14 OR hour(ordered_at) BETWEEN 19 AND 21, false) AS DOUBLE))
+  FROM food_orders
+UNION ALL SELECT 'acceptance_rate', 'all', avg(CAST(coalesce(item_added, false) AS DOUBLE))
+  FROM (SELECT DISTINCT * FROM impressions)
+"""
+
+ITEM_CART_INTERACTION_SQL = f"""
+WITH imp AS (SELECT DISTINCT interaction_id, order_id, snapshot_seq, recommended_item_id AS cand FROM impressions),
+lines AS (SELECT order_id, sequence_in_cart, item_id AS cart_item, item_category AS cart_category
+          FROM {SEQUENCED_LINES_SQL}),
+edges AS (SELECT item_id_1, item_id_2, complementarity_score FROM ({COMPLEMENT_PAIRS_SQL})),
+pairs AS (SELECT i.interaction_id, i.cand, l.cart_item, l.cart_category, e.complementarity_score,
+                 mc.price AS cart_price
+          FROM imp i JOIN lines l ON l.order_id = i.order_id AND l.sequence_in_cart < i.snapshot_seq
+          LEFT JOIN edges e ON e.item_id_1 = l.cart_item AND e.item_id_2 = i.cand
+          LEFT JOIN menu_items mc ON mc.item_id = l.cart_item),
+agg AS (SELECT interaction_id, avg(complementarity_score) AS a, max(complementarity_score) AS mx,
+               count(complementarity_score) AS n, max(CAST(cart_item = cand AS INTEGER)) AS in_cart,
+               list(cart_category) AS cats, count(*) AS lines_n FROM pairs GROUP BY 1),
+prices AS (SELECT interaction_id, avg(cart_price) AS mean_price
+           FROM (SELECT DISTINCT interaction_id, cart_item, cart_price FROM pairs WHERE cart_price IS NOT NULL)
+           GROUP BY 1)
+SELECT i.interaction_id, coalesce(a.a, 0.0) AS avg_complementarity, coalesce(a.mx, 0.0) AS max_complementarity,
+       CAST(coalesce(a.n, 0) AS INTEGER) AS n_complement_matches,
+       CAST(CASE WHEN m.price IS NULL THEN 0 ELSE coalesce(a.in_cart, 0) END AS INTEGER) AS is_in_cart,
+       CAST(CASE WHEN m.category IS NULL THEN 0 WHEN list_contains(a.cats, m.category) THEN 1 ELSE 0 END AS INTEGER)
+            AS same_category_in_cart,
+       CASE WHEN m.price IS NULL OR a.lines_n IS NULL THEN 1.0
+            ELSE least(5.0, m.price / (coalesce(p.mean_price, m.price) + 1e-6)) END AS price_ratio
+FROM imp i LEFT JOIN menu_items m ON m.item_id = i.cand LEFT JOIN agg a USING (interaction_id)
+LEFT JOIN prices p USING (interaction_id)
+"""

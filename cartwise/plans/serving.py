@@ -472,3 +472,105 @@ SELECT r.request_id, r.final_rank AS rank, r.item_id, m.item_name, m.category, m
             ELSE 'cold_start' END AS strategy
 FROM reranked r JOIN menu_items m USING (item_id) JOIN valid v USING (request_id)
 """
+
+REQUEST_TIME_CTES = r"""
+ctx AS (SELECT v.request_id, v.received_at,
+               try_cast(regexp_replace(trim(json_extract_string(v.body, '$.context.timestamp')),
+                        '^(.*[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)(Z|[+-]\d{2}(:?\d{2})?)$', '\1') AS TIMESTAMP) AS parsed,
+               coalesce(json_extract_string(v.body, '$.context.city'), 'Mumbai') AS city
+        FROM valid v),
+tm AS (SELECT request_id, coalesce(parsed, received_at) AS ts, parsed IS NULL AS used_fallback_time, city FROM ctx),
+cal AS (SELECT *, hour(ts) AS hour, isodow(ts) - 1 AS weekday,
+               CASE WHEN hour(ts) BETWEEN 6 AND 10 THEN 'breakfast' WHEN hour(ts) BETWEEN 11 AND 14 THEN 'lunch'
+                    WHEN hour(ts) BETWEEN 15 AND 17 THEN 'snack' WHEN hour(ts) BETWEEN 18 AND 22 THEN 'dinner'
+                    ELSE 'late_night' END AS meal_time
+        FROM tm)
+"""
+
+REQUEST_CONTEXT_SQL = f"""
+WITH {SERVING_CTES}, {REQUEST_TIME_CTES}
+SELECT request_id, CAST(hour AS INTEGER) AS hour, CAST(weekday AS INTEGER) AS weekday,
+       CAST(CASE meal_time WHEN 'breakfast' THEN 0 WHEN 'lunch' THEN 1 WHEN 'snack' THEN 2 WHEN 'dinner' THEN 3
+            ELSE 4 END AS INTEGER) AS meal_time_enc,
+       CAST(hour BETWEEN 12 AND 14 OR hour BETWEEN 19 AND 21 AS INTEGER) AS is_peak_hour,
+       CAST(weekday >= 5 AS INTEGER) AS is_weekend,
+       sin(2 * pi() * hour / 24.0) AS hour_sin, cos(2 * pi() * hour / 24.0) AS hour_cos,
+       sin(2 * pi() * weekday / 7.0) AS dow_sin, cos(2 * pi() * weekday / 7.0) AS dow_cos,
+       3 AS season_enc, 0 AS weather_enc, 0 AS is_festival,
+       CASE WHEN city IN ('Mumbai', 'Delhi', 'Bangalore', 'Hyderabad') THEN 2 ELSE 1 END AS city_tier_enc,
+       used_fallback_time
+FROM cal
+"""
+
+USER_LOOKUP_SQL = f"""
+WITH {SERVING_CTES}
+SELECT v.request_id, v.user_id,
+       CASE WHEN u.user_id IS NOT NULL THEN 'personalized' ELSE 'cold_start' END AS strategy,
+       CAST(CASE WHEN u.user_id IS NULL THEN 0 ELSE CASE u.user_segment WHEN 'new' THEN 0 WHEN 'occasional' THEN 1
+            WHEN 'regular' THEN 2 WHEN 'frequent' THEN 3 WHEN 'power' THEN 4 ELSE 1 END END AS INTEGER) AS segment_enc,
+       CAST(CASE WHEN u.user_id IS NULL THEN 1 ELSE CASE u.budget_tier WHEN 'budget' THEN 0 WHEN 'midrange' THEN 1
+            WHEN 'premium' THEN 2 ELSE 1 END END AS INTEGER) AS budget_enc,
+       CASE WHEN u.user_id IS NULL THEN 0.0 ELSE ln(1 + u.total_orders) END AS user_log_orders,
+       CAST(CASE WHEN u.user_id IS NULL THEN 1 ELSE coalesce(CAST(u.total_orders <= 2 AS INTEGER), 0) END AS INTEGER)
+            AS is_cold_start,
+       CASE WHEN u.user_id IS NULL THEN 0.35 ELSE u.beverage_order_rate END AS beverage_order_rate,
+       CASE WHEN u.user_id IS NULL THEN 0.15 ELSE u.dessert_order_rate END AS dessert_order_rate,
+       CASE WHEN u.user_id IS NULL THEN 0.20 ELSE u.starter_order_rate END AS starter_order_rate,
+       CAST(CASE WHEN u.user_id IS NULL THEN
+                 CASE WHEN coalesce(json_extract_string(v.body, '$.context.city'), 'Mumbai')
+                           IN ('Mumbai', 'Delhi', 'Bangalore', 'Hyderabad') THEN 2 ELSE 1 END
+            WHEN u.city IN ('Jaipur', 'Lucknow', 'Chandigarh', 'Indore', 'Bhopal', 'Surat') THEN 0
+            WHEN u.city IN ('Pune', 'Kolkata', 'Chennai', 'Ahmedabad') THEN 1
+            WHEN u.city IN ('Mumbai', 'Delhi', 'Bangalore', 'Hyderabad') THEN 2 ELSE 0 END AS INTEGER) AS city_tier_enc
+FROM valid v LEFT JOIN users u USING (user_id)
+"""
+
+COLD_START_TOPK_SQL = f"""
+WITH {SERVING_CTES}, {REQUEST_TIME_CTES},
+s AS (SELECT v.request_id, m.item_id,
+             coalesce(m.popularity_score, 0.0) + CASE WHEN coalesce(m.is_bestseller, false) THEN 0.5 ELSE 0.0 END
+             + CASE WHEN m.category = 'beverage' AND NOT list_contains(st.cart_categories, 'beverage') THEN 0.6
+                    WHEN m.category = 'dessert' AND NOT list_contains(st.cart_categories, 'dessert') THEN 0.4
+                    WHEN m.category = 'side' AND NOT list_contains(st.cart_categories, 'side') THEN 0.5
+                    ELSE 0.0 END AS score
+      FROM valid v JOIN cal USING (request_id) JOIN state st USING (request_id)
+      JOIN menu_items m ON m.restaurant_id = v.restaurant_id
+      WHERE m.availability = 'all_day' OR (m.availability = 'morning_only' AND cal.meal_time = 'breakfast')
+         OR (m.availability = 'lunch_dinner' AND cal.meal_time IN ('lunch', 'dinner'))
+         OR (m.availability = 'evening_only' AND cal.meal_time = 'snack'))
+SELECT request_id, CAST(rank AS INTEGER) AS rank, item_id, score, 'cold_start_popularity' AS strategy FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, item_id) AS rank FROM s) WHERE rank <= 10
+"""
+
+RULE_SCORE_SQL = f"""
+WITH {SERVING_CTES},
+boosts(sc, tc, b) AS (VALUES ('main_course', 'beverage', 0.5), ('main_course', 'dessert', 0.4),
+  ('main_course', 'side', 0.6), ('main_course', 'bread', 0.5), ('starter', 'main_course', 0.8),
+  ('starter', 'beverage', 0.5), ('combo', 'beverage', 0.6), ('combo', 'dessert', 0.4)),
+ent AS (SELECT l.request_id, m.category FROM lines l JOIN menu_items m USING (item_id)),
+st AS (SELECT *, round(0.4 * CAST(list_contains(cart_categories, 'main_course') AS INT)
+                      + 0.2 * CAST(list_contains(cart_categories, 'beverage') AS INT)
+                      + 0.15 * CAST(list_contains(cart_categories, 'dessert') AS INT)
+                      + 0.15 * CAST(list_contains(cart_categories, 'starter') AS INT)
+                      + 0.10 * CAST(list_contains(cart_categories, 'bread') AS INT), 4) AS completeness FROM state),
+c AS (SELECT v.request_id, v.user_id, m.item_id, m.category, m.price, m.is_bestseller, m.is_veg
+      FROM valid v JOIN menu_items m ON m.restaurant_id = v.restaurant_id),
+eb AS (SELECT c.request_id, c.item_id, sum(0.5 * CAST(b.b AS DOUBLE)) AS eb
+       FROM c JOIN ent e USING (request_id) JOIN boosts b ON b.sc = e.category AND b.tc = c.category GROUP BY ALL),
+t AS (SELECT c.*, st.cart_categories AS cats, st.completeness, st.cart_value, st.cart_item_count,
+             coalesce(eb.eb, 0.0) AS eb, u.veg_preference
+      FROM c JOIN st USING (request_id) LEFT JOIN eb USING (request_id, item_id) LEFT JOIN users u USING (user_id))
+SELECT request_id, item_id,
+       CASE WHEN coalesce(veg_preference, false) AND NOT coalesce(is_veg, true) THEN -1.0 ELSE
+         least(greatest(
+           CASE WHEN category = 'beverage' AND NOT list_contains(cats, 'beverage') THEN 0.6 ELSE 0.0 END
+           + CASE WHEN category = 'dessert' AND NOT list_contains(cats, 'dessert')
+                  THEN 0.4 + CASE WHEN completeness > 0.6 THEN 0.2 ELSE 0.0 END ELSE 0.0 END
+           + CASE WHEN category = 'side' AND list_contains(cats, 'main_course') AND NOT list_contains(cats, 'side')
+                  THEN 0.55 ELSE 0.0 END
+           + eb
+           + CASE WHEN coalesce(is_bestseller, false) THEN 0.1 ELSE 0.0 END
+           - CASE WHEN cart_value > 0 AND price > 2.0 * cart_value / cart_item_count THEN 0.2 ELSE 0.0 END,
+         0.0), 1.0) END AS rule_score
+FROM t
+"""
