@@ -24,14 +24,19 @@ def lookup(c: str | Column, mapping: Mapping[str, object], default: object) -> C
 
 
 def round_to(c: str | Column, digits: int) -> Column:
-    """Round a double half away from zero on its binary value: sign(x) * floor(|x| * 10^d + 0.5) / 10^d.
+    """Round a double half away from zero the way C's ``round(x * 10^d) / 10^d`` does.
 
-    Unlike ``round`` (which rounds the shortest decimal text), this gives the
-    same result as IEEE arithmetic in other engines, e.g. 0.02405 -> 0.024.
+    Unlike Spark's ``round`` (which rounds the shortest decimal text of the
+    double), this follows IEEE arithmetic, so results agree with other SQL
+    engines, e.g. 0.02405 -> 0.024.  ``y - floor(y)`` is exact, so the half
+    test is exact too.
     """
     x = col_of(c).cast("double")
     p = F.lit(float(10 ** digits))
-    return F.signum(x) * F.floor(F.abs(x) * p + F.lit(0.5)) / p
+    y = F.abs(x) * p
+    f = F.floor(y)
+    r = f + F.when(y - f >= F.lit(0.5), F.lit(1.0)).otherwise(F.lit(0.0))
+    return F.signum(x) * r / p
 
 
 def clamp(c: str | Column, lo: float, hi: float) -> Column:
