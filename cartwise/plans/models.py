@@ -52,6 +52,32 @@ def probability() -> F.Column:
     return vector_to_array(F.col("probability"))[1]
 
 
+def fit_ranker(name: str, train: DataFrame, features: list[str]) -> PipelineModel:
+    """Fit one ranker pipeline (scaler where needed, assembler, estimator) on ``train``.
+
+    ``train`` holds the feature columns and a 0/1 ``label``.  The scaler is
+    fitted with one aggregate over the training rows (54 numbers come back).
+    """
+    z = [f"z__{c}" for c in features]
+    train = train.withColumn("label", F.col("label").cast("double"))
+    if name in ("logistic", "neural"):
+        scaler = scaler_stage(fit_scaler(train, features).collect(), features)
+    if name == "logistic":
+        n = train.count()
+        est = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (LOGISTIC_C * n),
+                                 elasticNetParam=0.0, maxIter=LOGISTIC_MAX_ITER, standardization=False)
+        stages = [scaler, assembler(z), est]
+    elif name == "gbt":
+        stages = [assembler(features), GBTClassifier(featuresCol="features", labelCol="label", **GBT_PARAMS)]
+    elif name == "neural":
+        est = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label", seed=42, maxIter=200,
+                                             layers=[len(features), *MLP_HIDDEN, 2])
+        stages = [scaler, assembler(z), est]
+    else:
+        raise ValueError(name)
+    return Pipeline(stages=stages).fit(train)
+
+
 class Rankers:
     """Fits (or loads) every ranker of one training set, and scores splits."""
 
@@ -66,30 +92,11 @@ class Rankers:
     def model_path(self, name: str) -> str:
         return os.path.join(self.ts.out_dir, "models", name)
 
-    def _scaler(self) -> SQLTransformer:
-        rows = fit_scaler(self.ts.split("train"), self.features).collect()  # one row per feature
-        return scaler_stage(rows, self.features)
-
     def _fit(self, name: str) -> PipelineModel:
         train = self.ts.split("train")
-        z = [f"z__{c}" for c in self.features]
-        if name == "logistic":
-            n = train.count()
-            est = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (LOGISTIC_C * n),
-                                     elasticNetParam=0.0, maxIter=LOGISTIC_MAX_ITER, standardization=False)
-            stages = [self._scaler(), assembler(z), est]
-        elif name == "gbt":
-            stages = [assembler(self.features),
-                      GBTClassifier(featuresCol="features", labelCol="label", **GBT_PARAMS)]
-        elif name == "neural":
+        if name == "neural":
             train = self.balanced_rows().join(train, ["interaction_id", "label"])
-            est = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label", seed=42, maxIter=200,
-                                                 layers=[len(self.features), *MLP_HIDDEN, 2])
-            stages = [self._scaler(), assembler(z), est]
-        else:
-            raise ValueError(name)
-        model = Pipeline(stages=stages).fit(train.withColumn("label", F.col("label").cast("double")))
-        return model
+        return fit_ranker(name, train, self.features)
 
     def model(self, name: str) -> PipelineModel:
         """The fitted ranker, saved with its scaler and feature list; loaded when present."""
