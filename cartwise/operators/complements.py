@@ -156,6 +156,7 @@ def cooccurrence_complements(seq_lines: DataFrame, min_support: int = 2) -> Data
     aggregated per (restaurant, a, b) with map-side partial aggregation, so a
     busy restaurant only adds rows, never a hot single task.
     """
+    # one row per (order, item): counting rows below is counting distinct orders
     first = seq_lines.groupBy("order_id", "restaurant_id", "item_id").agg(
         F.min("sequence_in_cart").alias("first_seq")
     )
@@ -166,11 +167,12 @@ def cooccurrence_complements(seq_lines: DataFrame, min_support: int = 2) -> Data
         a.join(b, "order_id")
         .filter((F.col("seq_a") < F.col("seq_b")) & (F.col("item_a") != F.col("item_b")))
         .groupBy("restaurant_id", "item_a", "item_b")
-        .agg(F.countDistinct("order_id").alias("support"))
+        .agg(F.count(F.lit(1)).alias("support"))
         .filter(F.col("support") >= min_support)
     )
-    item_orders = first.groupBy("restaurant_id", "item_id").agg(F.countDistinct("order_id").alias("n"))
-    rest_orders = seq_lines.groupBy("restaurant_id").agg(F.countDistinct("order_id").alias("orders_r"))
+    item_orders = first.groupBy("restaurant_id", "item_id").agg(F.count(F.lit(1)).alias("n"))
+    rest_orders = first.select("restaurant_id", "order_id").distinct().groupBy("restaurant_id").agg(
+        F.count(F.lit(1)).alias("orders_r"))
     oa = item_orders.select("restaurant_id", F.col("item_id").alias("item_a"), F.col("n").alias("orders_a"))
     ob = item_orders.select("restaurant_id", F.col("item_id").alias("item_b"), F.col("n").alias("orders_b"))
     j = support.join(oa, ["restaurant_id", "item_a"]).join(ob, ["restaurant_id", "item_b"]).join(
