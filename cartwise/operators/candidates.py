@@ -57,12 +57,20 @@ def request_menu(requests: DataFrame, state: DataFrame, menu: DataFrame) -> Data
 
 
 def complement_rows(cart_lines: DataFrame, index_with_items: DataFrame, k: int) -> DataFrame:
-    """Targets of each cart item's top-k edges that are not themselves in the cart."""
+    """Targets of each cart item's top-k edges that are not themselves in the cart.
+
+    When the cart lines carry ``cart_ids`` the exclusion is an array lookup on
+    the row (no shuffle); otherwise it is an anti-join on (request, item).
+    """
     edges = index_with_items.filter(F.col("rank") <= k)
+    has_ids = "cart_ids" in cart_lines.columns
     hits = cart_lines.join(edges, cart_lines["item_id"] == edges["item_id_1"]).select(
         "request_id", F.col("position").alias("cart_position"), F.col("rank").alias("edge_rank"),
         F.col("item_id_2").alias("item_id"), "complementarity_score", *_ITEM_COLS,
+        *(["cart_ids"] if has_ids else []),
     )
+    if has_ids:
+        return hits.filter(~F.array_contains("cart_ids", F.col("item_id"))).drop("cart_ids")
     in_cart = cart_lines.select("request_id", "item_id").distinct()
     return hits.join(in_cart, ["request_id", "item_id"], "left_anti")
 

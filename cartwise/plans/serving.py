@@ -69,7 +69,8 @@ class ServingInputs:
     def candidates(self, n: int = config.N_CANDIDATES) -> DataFrame:
         k = max(config.COMPLEMENT_CANDIDATE_K, config.BOOST_EDGE_K)
         return cand.generate_candidates(
-            self.valid(), self.state(), self.cart_lines(), broadcast_if_small(self.menu),
+            self.valid(), self.state(), req.cart_lines(self.valid(), with_cart_ids=True),
+            broadcast_if_small(self.menu),
             self.index_items(k), n=n,
         )
 
@@ -105,7 +106,7 @@ def cart_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidates_complement(spark: SparkSession, data_dir: str) -> DataFrame:
     s = ServingInputs(spark, data_dir)
     k = config.COMPLEMENT_CANDIDATE_K
-    rows = cand.complement_rows(s.cart_lines(), s.index_items(k), k)
+    rows = cand.complement_rows(req.cart_lines(s.valid(), with_cart_ids=True), s.index_items(k), k)
     w = Window.partitionBy("request_id", "item_id").orderBy("cart_position", "edge_rank")
     return (
         rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)

@@ -101,8 +101,15 @@ def request_rows(valid: DataFrame) -> DataFrame:
     )
 
 
-def cart_lines(valid: DataFrame) -> DataFrame:
-    """(request_id, position, item_id) for every cart entry that names an item."""
-    return valid.select("request_id", F.explode("cart").alias("e")).select(
+def cart_lines(valid: DataFrame, with_cart_ids: bool = False) -> DataFrame:
+    """(request_id, position, item_id) for every cart entry that names an item.
+
+    With ``with_cart_ids`` each row also carries the request's cart item ids, so
+    later "not in the cart" tests are array lookups instead of anti-joins.
+    """
+    ids = [F.transform("cart", lambda e: e["item_id"]).alias("cart_ids")] if with_cart_ids else []
+    out = valid.select("request_id", F.explode("cart").alias("e"), *ids)
+    return out.select(
         "request_id", F.col("e.position").alias("position"), F.col("e.item_id").alias("item_id"),
+        *(["cart_ids"] if with_cart_ids else []),
     )
