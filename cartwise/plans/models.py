@@ -109,7 +109,11 @@ class Rankers:
         else:
             m = self._fit(name)
             m.write().overwrite().save(path)
-            write_text(self.spark, done, json.dumps({"features": self.features, "label": config.LABEL}))
+            val = m.transform(self.ts.split("validation")).select("interaction_id", "label",
+                                                                  probability().alias("score"))
+            auc = metrics.auc_ap(val).select("auc").first()["auc"]  # one number
+            write_text(self.spark, done, json.dumps({"features": self.features, "label": config.LABEL,
+                                                     "validation_auc": auc}))
         self._models[name] = m
         return m
 

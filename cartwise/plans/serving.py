@@ -7,6 +7,9 @@ exploration) -> fallback score -> rank -> category re-rank -> top 10.
 
 from __future__ import annotations
 
+import os
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,9 +92,15 @@ class ServingInputs:
         )
 
 
-def request_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per cart entry of every valid request."""
-    return req.request_rows(ServingInputs(spark, data_dir).valid())
+def request_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One typed row per cart entry of every valid request; invalid bodies go to a
+    quarantine table with the request id and the reason."""
+    from cartwise.plans.training import workspace
+
+    s = ServingInputs(spark, data_dir)
+    base = out_dir or workspace(spark, data_dir, "requests")
+    publish(req.quarantined_requests(s.parsed()), os.path.join(base, "quarantine"), order=())
+    return req.request_rows(s.valid())
 
 
 def request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,10 +176,53 @@ def recommend_frame(s: ServingInputs, scored: DataFrame) -> DataFrame:
     )
 
 
-def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten add-ons to show for every valid request (fallback score, category re-rank)."""
+def publish(df: DataFrame, path: str, key: str = "request_id", order: tuple[str, ...] = ("rank",),
+            fmt: str = "parquet") -> DataFrame:
+    """Write a result keyed by ``key`` (files hash-partitioned and sorted by it) and read it back.
+
+    Overwrite makes a rerun replace, never duplicate, its output; reading the
+    written files back cuts the lineage for whatever consumes the result.
+    """
+    spark = df.sparkSession
+    out = df.repartition(key).sortWithinPartitions(key, *[c for c in order if c in df.columns])
+    out.write.mode("overwrite").format(fmt).save(path)
+    reader = spark.read.schema(df.schema)
+    return reader.parquet(path) if fmt == "parquet" else reader.format(fmt).load(path)
+
+
+def recommend(spark: SparkSession, data_dir: str, model_path: str | None = None,
+              out_dir: str | None = None) -> DataFrame:
+    """The ten add-ons to show for every valid request, written keyed by request_id.
+
+    Without a model the score is the model-free fallback; with ``model_path``
+    the saved ranker's probability replaces it (the model is loaded once).  A
+    path with no saved model falls back to the fallback score.  Requests that
+    cannot be served are written to a quarantine table with the reason.
+    """
+    from cartwise.plans.training import workspace
+
+    base = out_dir or workspace(spark, data_dir, "recommend")
     s = ServingInputs(spark, data_dir)
-    return recommend_frame(s, s.scored())
+    publish(req.quarantined_requests(s.parsed()), os.path.join(base, "quarantine"), order=())
+    model = load_saved_ranker(spark, model_path) if model_path else None
+    if model is None:
+        scored = s.scored()
+    else:
+        from cartwise.plans.scoring import scored_with_model
+        scored = scored_with_model(s, model)
+    return publish(recommend_frame(s, scored), os.path.join(base, "results"))
+
+
+def load_saved_ranker(spark: SparkSession, path: str):
+    """A saved ranker pipeline, or None (with a warning) when none is saved at ``path``."""
+    from pyspark.ml import PipelineModel
+
+    from cartwise.sources.storage import exists
+
+    if not exists(spark, os.path.join(path, "metadata")):
+        warnings.warn(f"no saved ranker at {path}; using the fallback score", stacklevel=2)
+        return None
+    return PipelineModel.load(path)
 
 
 def nest_responses(valid: DataFrame, strategy: DataFrame, recs: DataFrame) -> DataFrame:
@@ -192,9 +244,14 @@ def nest_responses(valid: DataFrame, strategy: DataFrame, recs: DataFrame) -> Da
     )
 
 
-def recommend_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One response per valid request, also written as JSON lines."""
+    from cartwise.plans.training import workspace
+
     s = ServingInputs(spark, data_dir)
-    return nest_responses(s.valid(), s.strategy(), recommend_frame(s, s.scored()))
+    responses = nest_responses(s.valid(), s.strategy(), recommend_frame(s, s.scored()))
+    base = out_dir or workspace(spark, data_dir, "responses")
+    return publish(responses, base, order=(), fmt="json")
 
 
 def request_context_frame(valid: DataFrame) -> DataFrame:

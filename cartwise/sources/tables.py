@@ -88,8 +88,8 @@ class SchemaMismatch(ValueError):
     """A declared column is missing from a table or stored with another type."""
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, f"{name}.parquet")
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    return os.path.join(data_dir, f"{name}.{fmt}")
 
 
 def check_schema(actual: T.StructType, declared: T.StructType, name: str) -> None:
@@ -118,10 +118,23 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema, checked, NaN turned into null."""
-    path = table_path(data_dir, name)
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw table with its declared schema, checked, NaN turned into null.
+
+    ``fmt`` is ``parquet`` (types checked against the footer) or ``csv`` (a
+    header row; columns checked by name, values parsed with the declared types).
+    """
+    path = table_path(data_dir, name, fmt)
     declared = SCHEMAS[name]
+    if fmt == "csv":
+        header = spark.read.option("header", True).csv(path).columns
+        missing = [f.name for f in declared.fields if f.name not in header]
+        if missing:
+            raise SchemaMismatch(f"{name}: missing columns {missing}")
+        stored = spark.read.schema(T.StructType([
+            declared[c] if c in declared.fieldNames() else T.StructField(c, T.StringType()) for c in header
+        ])).option("header", True).option("mode", "FAILFAST").csv(path)
+        return nan_to_null(stored.select(*declared.fieldNames()))
     stored = spark.read.parquet(path)
     check_schema(stored.schema, declared, name)
     cols = []
@@ -141,14 +154,15 @@ class RawTables:
     joins by order that follow reuse that exchange instead of shuffling again.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
         self.spark = spark
         self.data_dir = data_dir
+        self.fmt = fmt
         self._cache: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.data_dir, name)
+            self._cache[name] = read_table(self.spark, self.data_dir, name, self.fmt)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

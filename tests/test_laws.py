@@ -270,3 +270,33 @@ def test_normal_cdf_accuracy(spark):
     df = spark.createDataFrame([(x,) for x in xs], "x double")
     for r in df.select("x", norm_cdf(F.col("x")).alias("p")).collect():
         assert r.p == pytest.approx(NormalDist().cdf(r.x), abs=1e-7)
+
+
+def test_csv_tables_read_like_parquet(spark, sf001):
+    from cartwise.sources.tables import read_table
+
+    d = tempfile.mkdtemp(prefix="csv-")
+    src = read_table(spark, sf001, "food_orders")
+    (src.write.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(os.path.join(d, "food_orders.csv")))
+    back = read_table(spark, d, "food_orders", fmt="csv")
+    assert back.schema == src.schema
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_recommend_falls_back_without_saved_model(spark, sf001):
+    plain = serving.recommend(spark, sf001, out_dir=tempfile.mkdtemp())
+    missing = serving.recommend(spark, sf001, model_path=tempfile.mkdtemp(), out_dir=tempfile.mkdtemp())
+    cols = plain.columns
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, missing.select(*cols).collect()))
+
+
+def test_training_set_keeps_every_impression_once(spark, sf001):
+    from cartwise.plans.training import TrainingSet
+
+    rows = TrainingSet(spark, sf001).build().all_rows()
+    imps = spark.read.parquet(os.path.join(sf001, "impressions.parquet")).select("interaction_id").distinct()
+    assert rows.count() == rows.select("interaction_id").distinct().count() == imps.count()
+    splits = {r.split for r in rows.select("split").distinct().collect()}
+    assert splits <= {"train", "validation", "test", "excluded"}
