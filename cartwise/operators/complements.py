@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwise import config
 from cartwise.functions.columns import clamp, round_to
+from cartwise.functions.sizing import broadcast_if_small
 
 
 def priors_table(spark: SparkSession, priors: dict | None = None) -> DataFrame:
@@ -95,52 +96,56 @@ def item_cart_interaction(impressions: DataFrame, seq_lines: DataFrame, edges: D
     """How well each shown item complements the cart it was shown for.
 
     The cart of an impression is its order's lines with ``sequence_in_cart <
-    snapshot_seq``.  Work is keyed by order: cart lines are joined to edges
-    first (bounded by edges per item), then matched to the order's shown items,
-    so no impressions x cart-lines product is formed beyond one order.
+    snapshot_seq``.  Impressions and lines are both clustered by ``order_id``,
+    so the cart join and the per-impression aggregation (grouped by order and
+    interaction) run inside that one partitioning; edges and menu prices are
+    lookups broadcast when their size allows.  Work per order is bounded by
+    the order's lines times its shown items.
     """
     imp = impressions.select("interaction_id", "order_id", "snapshot_seq",
                              F.col("recommended_item_id").alias("cand"))
-    lines = seq_lines.select("order_id", "sequence_in_cart", F.col("item_id").alias("cart_item"),
-                             F.col("item_category").alias("cart_category"))
+    lines = seq_lines.select(F.col("order_id").alias("_lo"), "sequence_in_cart",
+                             F.col("item_id").alias("cart_item"), F.col("item_category").alias("cart_category"))
     m = menu.select("item_id", "price", "category")
-    pairs = (
-        imp.join(lines, "order_id")
-        .filter(F.col("sequence_in_cart") < F.col("snapshot_seq"))
-    )
-    e = edges.select(F.col("item_id_1").alias("cart_item"), F.col("item_id_2").alias("cand"),
-                     "complementarity_score")
-    cart_price = m.select(F.col("item_id").alias("cart_item"), F.col("price").alias("cart_price"))
-    cand_info = m.select(F.col("item_id").alias("cand"), F.col("price").alias("cand_price"),
-                         F.col("category").alias("cand_category"))
+    pairs = imp.join(
+        lines, (imp["order_id"] == lines["_lo"]) & (lines["sequence_in_cart"] < imp["snapshot_seq"]), "left"
+    ).drop("_lo")
+    e = broadcast_if_small(edges.select(F.col("item_id_1").alias("cart_item"), F.col("item_id_2").alias("cand"),
+                                        "complementarity_score"))
+    cart_price = broadcast_if_small(m.select(F.col("item_id").alias("cart_item"), F.col("price").alias("cart_price")))
+    cand_info = broadcast_if_small(m.select(F.col("item_id").alias("cand"), F.col("price").alias("cand_price"),
+                                            F.col("category").alias("cand_category")))
     enriched = (
         pairs.join(e, ["cart_item", "cand"], "left")
         .join(cart_price, "cart_item", "left")
         .join(cand_info, "cand", "left")
     )
-    agg = enriched.groupBy("interaction_id").agg(
+    agg = enriched.groupBy("order_id", "interaction_id").agg(
         F.avg("complementarity_score").alias("_avg"),
         F.max("complementarity_score").alias("_max"),
         F.count("complementarity_score").alias("_n"),
         F.max((F.col("cart_item") == F.col("cand")).cast("int")).alias("_in_cart"),
         F.max((F.col("cart_category") == F.col("cand_category")).cast("int")).alias("_same_cat"),
-        F.collect_set(F.struct("cart_item", "cart_price")).alias("_cart_prices"),
+        F.count("cart_item").alias("_lines"),
+        F.first("cand_price", ignorenulls=True).alias("cand_price"),
+        F.first("cand_category", ignorenulls=True).alias("cand_category"),
+        # mean menu price over *distinct* known cart items
+        F.collect_set(F.when(F.col("cart_price").isNotNull(), F.struct("cart_item", "cart_price")))
+        .alias("_cart_prices"),
     )
-    known_prices = F.filter(F.col("_cart_prices"), lambda s: s["cart_price"].isNotNull())
-    mean_price = F.aggregate(known_prices, F.lit(0.0), lambda acc, s: acc + s["cart_price"]) / F.size(known_prices)
-    base = imp.join(cand_info, "cand", "left").join(agg, "interaction_id", "left")
-    has_cart = F.col("_cart_prices").isNotNull() & (F.size(F.col("_cart_prices")) > 0)
-    denom = F.when(F.size(known_prices) > 0, mean_price).otherwise(F.col("cand_price"))
+    known = F.col("_cart_prices")
+    mean_price = F.aggregate(known, F.lit(0.0), lambda acc, x: acc + x["cart_price"]) / F.size(known)
+    denom = F.when(F.size(known) > 0, mean_price).otherwise(F.col("cand_price"))
     ratio = (
         F.when(F.col("cand_price").isNull(), F.lit(1.0))
-        .when(~has_cart, F.lit(1.0))
+        .when(F.col("_lines") == 0, F.lit(1.0))
         .otherwise(F.least(F.lit(5.0), F.col("cand_price") / (denom + F.lit(1e-6))))
     )
-    return base.select(
+    return agg.select(
         "interaction_id",
         F.coalesce("_avg", F.lit(0.0)).alias("avg_complementarity"),
         F.coalesce("_max", F.lit(0.0)).alias("max_complementarity"),
-        F.coalesce("_n", F.lit(0)).cast("int").alias("n_complement_matches"),
+        F.col("_n").cast("int").alias("n_complement_matches"),
         F.when(F.col("cand_price").isNull(), 0).otherwise(F.coalesce("_in_cart", F.lit(0)))
         .cast("int").alias("is_in_cart"),
         F.when(F.col("cand_category").isNull(), 0).otherwise(F.coalesce("_same_cat", F.lit(0)))

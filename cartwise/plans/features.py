@@ -10,21 +10,38 @@ from cartwise.functions.calendar import calendar_columns
 from cartwise.functions.sizing import broadcast_if_small
 from cartwise.operators import carts, complements, features
 from cartwise.plans.serving import ServingInputs
+from cartwise.session import checkpoint_dir
 from cartwise.sources.tables import RawTables
 
 
 class FeatureInputs:
-    """Shared derived frames (distinct sequenced lines, order totals) of one folder."""
+    """Shared derived frames (distinct sequenced lines, order totals) of one folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``materialize`` the shared frames are checkpointed to the shared
+    folder the first time they are used, for jobs that read them many times
+    (the training-set build): they are computed once, and a lost executor
+    re-reads the checkpoint instead of recomputing the de-duplication.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = False):
         self.spark = spark
         self.t = RawTables(spark, data_dir)
+        self.materialize = materialize
+        self._memo: dict[str, DataFrame] = {}
+
+    def _shared(self, name: str, build) -> DataFrame:
+        if not self.materialize:
+            return build()
+        if name not in self._memo:
+            checkpoint_dir(self.spark)
+            self._memo[name] = build().checkpoint(eager=True)
+        return self._memo[name]
 
     def seq_lines(self) -> DataFrame:
-        return carts.sequence_lines(self.t.order_lines)
+        return self._shared("seq_lines", lambda: carts.sequence_lines(self.t.order_lines))
 
     def rollup(self) -> DataFrame:
-        return carts.order_rollup(self.t.food_orders, self.seq_lines())
+        return self._shared("rollup", lambda: carts.order_rollup(self.t.food_orders, self.seq_lines()))
 
     def cuisine_codes(self) -> DataFrame:
         return features.label_encode(self.t.restaurants, "cuisine_type")

@@ -115,7 +115,7 @@ class TrainingSet:
         """Write feature tables, the splits partitioned by split, and the manifest (rerunnable)."""
         if self._done() and not force:
             return self
-        f = FeatureInputs(self.spark, self.data_dir)
+        f = FeatureInputs(self.spark, self.data_dir, materialize=True)
         f.user_features().write.mode("overwrite").parquet(os.path.join(self.out_dir, "user_features"))
         f.restaurant_features().write.mode("overwrite").parquet(os.path.join(self.out_dir, "restaurant_features"))
         f.item_features().write.mode("overwrite").parquet(os.path.join(self.out_dir, "item_features"))
