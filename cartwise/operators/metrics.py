@@ -11,12 +11,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import round_to
 
-BUCKETS = 64
+# Quantile buckets per list for the exact AUC / AP: the running sums are taken
+# inside each bucket in parallel, so a list of N distinct scores costs tasks of
+# about N / BUCKETS rows.  Buckets are found by binary search (log2 steps).
+BUCKETS = 1024
 
 
 def _order(score: str, tie: str) -> list[Column]:
@@ -56,6 +61,25 @@ def ideal_dcg(n_pos: Column) -> Column:
     )).otherwise(F.lit(0.0))
 
 
+def count_at_most(bounds: Column, x: Column, size: int) -> Column:
+    """Number of elements of the ascending array ``bounds`` that are <= ``x``, by
+    binary search in a fixed number of steps (no per-element scan)."""
+    steps = max(1, int(math.ceil(math.log2(size + 1))))
+
+    def step(state, _):
+        lo, hi = state["lo"], state["hi"]
+        mid = F.floor((lo + hi + F.lit(1)) / F.lit(2)).cast("int")
+        go_up = (lo < hi) & (F.element_at(bounds, F.greatest(mid, F.lit(1))) <= x)
+        go_down = (lo < hi) & ~go_up
+        return F.struct(
+            F.when(go_up, mid).otherwise(lo).alias("lo"),
+            F.when(go_down, mid - F.lit(1)).otherwise(hi).alias("hi"),
+        )
+
+    start = F.struct(F.lit(0).alias("lo"), F.size(bounds).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]
+
+
 def auc_ap(rows: DataFrame, group: list[str] | None = None, score: str = "score", label: str = "label",
            buckets: int = BUCKETS) -> DataFrame:
     """Exact ROC AUC (ties count one half) and average precision per group.
@@ -75,7 +99,7 @@ def auc_ap(rows: DataFrame, group: list[str] | None = None, score: str = "score"
     d = distinct if g else distinct.withColumn("_one", F.lit(1))
     keys = g if g else ["_one"]
     d = d.join(F.broadcast(bounds), keys)
-    d = d.withColumn("_bucket", F.size(F.filter("_b", lambda b: b > F.col("_s"))))
+    d = d.withColumn("_bucket", F.size("_b") - count_at_most(F.col("_b"), F.col("_s"), buckets))
     per_bucket = d.groupBy(*keys, "_bucket").agg(F.sum("_p").alias("_bp"), F.sum("_n").alias("_bn"))
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     wall = Window.partitionBy(*keys)
