@@ -23,7 +23,7 @@ from cartwise import config
 from cartwise.functions.calendar import calendar_columns
 from cartwise.functions.columns import city_tier, clamp
 from cartwise.operators import metrics
-from cartwise.plans.training import TrainingSet, fit_scaler
+from cartwise.plans.training import SPLIT_ROWS_SQL, TrainingSet, fit_scaler
 from cartwise.sources.storage import exists, write_text
 from cartwise.sources.tables import RawTables
 
@@ -361,3 +361,27 @@ def error_analysis(spark: SparkSession, data_dir: str, threshold: float = 0.5) -
     by_meal = rows.filter(fp).groupBy(F.coalesce("meal_time", F.lit("unknown")).alias("group")).agg(
         F.count(F.lit(1)).cast("double").alias("value")).select(F.lit("fp_by_meal_time").alias("metric"), "group", "value")
     return o.unionByName(by_cat).unionByName(by_meal)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+POPULARITY_BASELINE_SQL = f"""
+WITH r AS (SELECT t.interaction_id, t.label, coalesce(m.popularity_score, 0.0) AS score
+           FROM (SELECT * FROM {SPLIT_ROWS_SQL} WHERE split = 'test') t
+           LEFT JOIN menu_items m ON m.item_id = t.recommended_item_id),
+k AS (SELECT *, row_number() OVER (ORDER BY score DESC, interaction_id) AS rk FROM r),
+t AS (SELECT count(*) AS n, sum(label) AS pos, sum(label) FILTER (WHERE rk <= 5) AS h5,
+             sum(label) FILTER (WHERE rk <= 10) AS h10,
+             sum(label / log2(rk + 1)) FILTER (WHERE rk <= 10) AS dcg, min(rk) FILTER (WHERE label = 1) AS first FROM k),
+s AS (SELECT score, sum(label) AS p, count(*) - sum(label) AS ng, count(*) AS tt FROM r GROUP BY score),
+c AS (SELECT *, coalesce(sum(p) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+                AS tp_above, sum(p) OVER (ORDER BY score DESC) AS tp, sum(tt) OVER (ORDER BY score DESC) AS ta FROM s),
+a AS (SELECT CASE WHEN sum(p) > 0 AND sum(ng) > 0 THEN sum(ng * (tp_above + p / 2.0)) / (sum(p) * sum(ng)) END AS auc,
+             CASE WHEN sum(p) > 0 THEN sum(p * tp / ta) / sum(p) END AS ap FROM c)
+SELECT 'popularity' AS model, round(a.auc, 4) AS auc, round(a.ap, 4) AS ap, round(h5 / least(n, 5), 4) AS p_at_5,
+       round(h10 / least(n, 10), 4) AS p_at_10, round(CASE WHEN pos > 0 THEN h10 / pos ELSE 0 END, 4) AS r_at_10,
+       round(dcg / ((SELECT sum(1 / log2(g + 1)) FROM range(1, CAST(least(pos, 10) AS BIGINT) + 1) x(g)) + 1e-9), 4)
+         AS ndcg_at_10,
+       round(coalesce(1.0 / first, 0.0), 4) AS mrr
+FROM t, a
+"""

@@ -189,3 +189,31 @@ def fit_scaler(train: DataFrame, feature_cols: list[str]) -> DataFrame:
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     ts = TrainingSet(spark, data_dir).build()
     return fit_scaler(ts.split("train"), ts.feature_order())
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state what the jobs above return.
+
+SPLIT_ROWS_SQL = """
+  (WITH d AS (SELECT order_id, CAST(ordered_at AS DATE) AS order_date FROM food_orders WHERE ordered_at IS NOT NULL),
+   b AS (SELECT min(order_date) AS lo, max(order_date) AS hi FROM d),
+   s AS (SELECT order_id, order_date,
+                CASE WHEN order_date < lo + CAST(floor((hi - lo) * 0.8) AS INTEGER) THEN 'train'
+                     WHEN order_date >= lo + CAST(floor((hi - lo) * 0.9) AS INTEGER) THEN 'test'
+                     ELSE 'validation' END AS split FROM d, b)
+   SELECT i.interaction_id, i.order_id, i.snapshot_seq, i.user_id, i.restaurant_id, i.recommended_item_id,
+          CAST(coalesce(i.item_added, false) AS INTEGER) AS label, s.order_date, coalesce(s.split, 'excluded') AS split
+   FROM (SELECT DISTINCT * FROM impressions) i LEFT JOIN s USING (order_id))
+"""
+
+BUILD_TRAINING_SET_SQL = f"""
+SELECT interaction_id, order_id, snapshot_seq, user_id, restaurant_id, recommended_item_id, label, order_date, split
+FROM {SPLIT_ROWS_SQL} WHERE split <> 'excluded'
+"""
+
+SPLIT_MANIFEST_SQL = f"""
+SELECT n.split, count(r.interaction_id) AS row_count, avg(r.label) AS positive_rate, 54 AS feature_count,
+       'label' AS label_name
+FROM (VALUES ('train'), ('validation'), ('test'), ('excluded')) n(split)
+LEFT JOIN {SPLIT_ROWS_SQL} r USING (split) GROUP BY n.split
+"""
