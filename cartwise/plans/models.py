@@ -365,6 +365,83 @@ def error_analysis(spark: SparkSession, data_dir: str, threshold: float = 0.5) -
 
 # ----------------------------------------------------------------------------- reference SQL
 
+def grouped_metrics_sql(rows_sql: str, group: list[str]) -> str:
+    """DuckDB text computing the standard metrics of ``rows_sql`` (interaction_id,
+    label, score and the ``group`` columns), one list per group."""
+    g = ", ".join(group)
+    gk = (g + ", ") if group else ""
+    part = f"PARTITION BY {g} " if group else ""
+    on = " AND ".join(f"t.{c} IS NOT DISTINCT FROM a.{c}" for c in group) or "true"
+    return f"""
+WITH r AS ({rows_sql}),
+k AS (SELECT *, row_number() OVER ({part}ORDER BY score DESC, interaction_id) AS rk FROM r),
+t AS (SELECT {gk}count(*) AS n, sum(label) AS pos, sum(label) FILTER (WHERE rk <= 5) AS h5,
+             sum(label) FILTER (WHERE rk <= 10) AS h10,
+             sum(label / log2(rk + 1)) FILTER (WHERE rk <= 10) AS dcg, min(rk) FILTER (WHERE label = 1) AS first
+      FROM k {"GROUP BY " + g if group else ""}),
+s AS (SELECT {gk}score, sum(label) AS p, count(*) - sum(label) AS ng, count(*) AS tt FROM r GROUP BY {gk}score),
+c AS (SELECT *, coalesce(sum(p) OVER ({part}ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+                AS tp_above, sum(p) OVER ({part}ORDER BY score DESC) AS tp,
+                sum(tt) OVER ({part}ORDER BY score DESC) AS ta FROM s),
+a AS (SELECT {gk}CASE WHEN sum(p) > 0 AND sum(ng) > 0 THEN sum(ng * (tp_above + p / 2.0)) / (sum(p) * sum(ng)) END
+                AS auc, CASE WHEN sum(p) > 0 THEN sum(p * tp / ta) / sum(p) END AS ap FROM c
+      {"GROUP BY " + g if group else ""})
+SELECT {", ".join("t." + c for c in group) + ", " if group else ""}t.n AS n_rows, t.pos / t.n AS positive_rate,
+       round(a.auc, 4) AS auc, round(a.ap, 4) AS ap, round(h5 / least(n, 5), 4) AS p_at_5,
+       round(h10 / least(n, 10), 4) AS p_at_10, round(CASE WHEN pos > 0 THEN h10 / pos ELSE 0 END, 4) AS r_at_10,
+       round(dcg / ((SELECT sum(1 / log2(x.g + 1)) FROM range(1, CAST(least(pos, 10) AS BIGINT) + 1) x(g)) + 1e-9), 4)
+         AS ndcg_at_10,
+       round(coalesce(1.0 / first, 0.0), 4) AS mrr
+FROM t JOIN a ON {on}
+"""
+
+
+TEST_SLICE_ROWS_SQL = f"""
+SELECT t.interaction_id, t.label, coalesce(m.popularity_score, 0.0) AS score,
+       coalesce(u.user_segment, 'unknown') AS user_segment, coalesce(u.budget_tier, 'unknown') AS budget_tier,
+       coalesce(CASE WHEN hour(o.ordered_at) BETWEEN 6 AND 10 THEN 'breakfast'
+                     WHEN hour(o.ordered_at) BETWEEN 11 AND 14 THEN 'lunch'
+                     WHEN hour(o.ordered_at) BETWEEN 15 AND 17 THEN 'snack'
+                     WHEN hour(o.ordered_at) BETWEEN 18 AND 22 THEN 'dinner'
+                     WHEN o.ordered_at IS NOT NULL THEN 'late_night' END, 'unknown') AS meal_time,
+       coalesce(r.restaurant_type, 'unknown') AS restaurant_type,
+       CASE WHEN o.city IN ('Mumbai', 'Delhi', 'Bangalore', 'Hyderabad') THEN 'metro'
+            WHEN o.city IN ('Pune', 'Kolkata', 'Chennai', 'Ahmedabad') THEN 'tier1'
+            WHEN o.city IN ('Jaipur', 'Lucknow', 'Chandigarh', 'Indore', 'Bhopal', 'Surat') THEN 'tier2'
+            ELSE 'unknown' END AS city_tier,
+       CASE WHEN u.total_orders <= 2 THEN '1' ELSE '0' END AS cold_start,
+       u.total_orders, r.age_days, mi.is_new_item
+FROM (SELECT * FROM {SPLIT_ROWS_SQL} WHERE split = 'test') t
+LEFT JOIN menu_items m ON m.item_id = t.recommended_item_id
+LEFT JOIN users u ON u.user_id = t.user_id
+LEFT JOIN food_orders o ON o.order_id = t.order_id
+LEFT JOIN restaurants r ON r.restaurant_id = t.restaurant_id
+LEFT JOIN menu_items mi ON mi.item_id = t.recommended_item_id
+"""
+
+SEGMENT_METRICS_SQL = f"""
+WITH x AS ({TEST_SLICE_ROWS_SQL}),
+l AS (SELECT interaction_id, label, score, d.dimension, d.value FROM x,
+      unnest([{{'dimension': 'user_segment', 'value': user_segment}}, {{'dimension': 'meal_time', 'value': meal_time}},
+              {{'dimension': 'restaurant_type', 'value': restaurant_type}},
+              {{'dimension': 'city_tier', 'value': city_tier}}, {{'dimension': 'cold_start', 'value': cold_start}},
+              {{'dimension': 'budget_tier', 'value': budget_tier}}]) AS u(d)),
+keep AS (SELECT dimension, value FROM l GROUP BY ALL HAVING count(*) >= 10 AND sum(label) >= 1),
+m AS ({grouped_metrics_sql("SELECT l.* FROM l JOIN keep USING (dimension, value)", ["dimension", "value"])})
+SELECT dimension, value, n_rows, positive_rate, auc, ap, p_at_10, ndcg_at_10, mrr FROM m
+"""
+
+COLD_START_METRICS_SQL = f"""
+WITH x AS ({TEST_SLICE_ROWS_SQL}),
+l AS (SELECT interaction_id, label, score, 'cold_users' AS cohort FROM x WHERE total_orders <= 2
+      UNION ALL SELECT interaction_id, label, score, 'new_restaurants' FROM x WHERE age_days < 90
+      UNION ALL SELECT interaction_id, label, score, 'new_items' FROM x WHERE coalesce(is_new_item, false)),
+keep AS (SELECT cohort FROM l GROUP BY cohort HAVING count(*) > 10),
+m AS ({grouped_metrics_sql("SELECT l.* FROM l JOIN keep USING (cohort)", ["cohort"])})
+SELECT cohort, n_rows, positive_rate, auc, ap, p_at_10, ndcg_at_10 FROM m
+"""
+
+
 POPULARITY_BASELINE_SQL = f"""
 WITH r AS (SELECT t.interaction_id, t.label, coalesce(m.popularity_score, 0.0) AS score
            FROM (SELECT * FROM {SPLIT_ROWS_SQL} WHERE split = 'test') t
