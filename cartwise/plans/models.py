@@ -23,6 +23,7 @@ from cartwise import config
 from cartwise.functions.calendar import calendar_columns
 from cartwise.functions.columns import city_tier, clamp
 from cartwise.operators import metrics
+from cartwise.plans.features import CART_SNAPSHOTS_SQL, ITEM_CART_INTERACTION_SQL
 from cartwise.plans.training import SPLIT_ROWS_SQL, TrainingSet, fit_scaler
 from cartwise.sources.storage import exists, write_text
 from cartwise.sources.tables import RawTables
@@ -442,6 +443,56 @@ SELECT cohort, n_rows, positive_rate, auc, ap, p_at_10, ndcg_at_10 FROM m
 """
 
 
+RULE_ROWS_SQL = f"""
+SELECT t.interaction_id, t.label, t.user_id, t.order_id, t.recommended_item_id,
+       coalesce(ic.avg_complementarity, 0.0) AS avg_complementarity,
+       least(greatest(
+         CAST(0.40 AS DOUBLE) * coalesce(CAST(NOT sn.has_beverage AS DOUBLE), 0.0)
+         + CAST(0.25 AS DOUBLE) * coalesce(CAST(NOT sn.has_dessert AS DOUBLE), 0.0)
+         + CAST(0.15 AS DOUBLE) * coalesce(CAST(NOT sn.has_starter AS DOUBLE), 0.0)
+         + CAST(0.40 AS DOUBLE) * coalesce(ic.avg_complementarity, 0.0)
+         + CAST(0.10 AS DOUBLE) * coalesce(CAST(m.is_bestseller AS DOUBLE), 0.0), 0.0), 1.0) AS score
+FROM (SELECT * FROM {SPLIT_ROWS_SQL} WHERE split = 'test') t
+LEFT JOIN ({CART_SNAPSHOTS_SQL}) sn ON sn.order_id = t.order_id AND sn.sequence = t.snapshot_seq
+LEFT JOIN ({ITEM_CART_INTERACTION_SQL}) ic ON ic.interaction_id = t.interaction_id
+LEFT JOIN menu_items m ON m.item_id = t.recommended_item_id
+"""
+
+RULE_BASELINE_SQL = f"""
+SELECT 'rules' AS model, auc, ap, p_at_5, p_at_10, r_at_10, ndcg_at_10, mrr
+FROM ({grouped_metrics_sql(RULE_ROWS_SQL, [])})
+"""
+
+ERROR_ANALYSIS_SQL = f"""
+WITH r AS (SELECT x.*, m.price, m.category,
+                  coalesce(CASE WHEN hour(o.ordered_at) BETWEEN 6 AND 10 THEN 'breakfast'
+                                WHEN hour(o.ordered_at) BETWEEN 11 AND 14 THEN 'lunch'
+                                WHEN hour(o.ordered_at) BETWEEN 15 AND 17 THEN 'snack'
+                                WHEN hour(o.ordered_at) BETWEEN 18 AND 22 THEN 'dinner'
+                                WHEN o.ordered_at IS NOT NULL THEN 'late_night' END, 'unknown') AS meal_time,
+                  coalesce(u.total_orders <= 2, false) AS cold,
+                  x.score >= 0.5 AS pred, x.label = 1 AS pos
+           FROM ({RULE_ROWS_SQL}) x LEFT JOIN menu_items m ON m.item_id = x.recommended_item_id
+           LEFT JOIN food_orders o ON o.order_id = x.order_id LEFT JOIN users u ON u.user_id = x.user_id),
+a AS (SELECT CAST(count(*) FILTER (WHERE pos) AS DOUBLE) AS positives,
+             CAST(count(*) FILTER (WHERE NOT pos) AS DOUBLE) AS negatives,
+             CAST(count(*) FILTER (WHERE pred AND pos) AS DOUBLE) AS tp,
+             CAST(count(*) FILTER (WHERE pred AND NOT pos) AS DOUBLE) AS fp,
+             CAST(count(*) FILTER (WHERE NOT pred AND pos) AS DOUBLE) AS fn,
+             avg(ln(1 + price)) FILTER (WHERE pred AND NOT pos) AS fp_avg_log_price,
+             avg(CAST(cold AS DOUBLE)) FILTER (WHERE pred AND NOT pos) AS fp_cold_start_share,
+             avg(avg_complementarity) FILTER (WHERE NOT pred AND pos) AS fn_avg_complementarity,
+             CAST(count(*) FILTER (WHERE NOT pred AND pos AND avg_complementarity > 0.5) AS DOUBLE)
+               AS fn_high_complementarity
+      FROM r)
+SELECT metric, 'all' AS "group", value FROM a
+UNPIVOT INCLUDE NULLS (value FOR metric IN (positives, negatives, tp, fp, fn, fp_avg_log_price, fp_cold_start_share,
+                                            fn_avg_complementarity, fn_high_complementarity))
+UNION ALL SELECT 'fp_by_category', coalesce(category, 'unknown'), count(*) FROM r WHERE pred AND NOT pos GROUP BY 2
+UNION ALL SELECT 'fp_by_meal_time', meal_time, count(*) FROM r WHERE pred AND NOT pos GROUP BY 2
+"""
+
+
 POPULARITY_BASELINE_SQL = f"""
 WITH r AS (SELECT t.interaction_id, t.label, coalesce(m.popularity_score, 0.0) AS score
            FROM (SELECT * FROM {SPLIT_ROWS_SQL} WHERE split = 'test') t
