@@ -297,7 +297,7 @@ FROM users
 """
 
 LABEL_ENCODE_SQL = """
-SELECT cuisine_type, CAST(row_number() OVER (ORDER BY CAST(cuisine_type AS BLOB)) - 1 AS INTEGER) AS code,
+SELECT cuisine_type, CAST(row_number() OVER (ORDER BY encode(cuisine_type)) - 1 AS INTEGER) AS code,
        restaurant_count
 FROM (SELECT coalesce(cuisine_type, 'Other') AS cuisine_type, count(*) AS restaurant_count
       FROM restaurants GROUP BY 1)
