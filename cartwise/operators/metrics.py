@@ -21,7 +21,7 @@ from cartwise.functions.columns import round_to
 # Quantile buckets per list for the exact AUC / AP: the running sums are taken
 # inside each bucket in parallel, so a list of N distinct scores costs tasks of
 # about N / BUCKETS rows.  Buckets are found by binary search (log2 steps).
-BUCKETS = 1024
+BUCKETS = 256
 
 
 def _order(score: str, tie: str) -> list[Column]:
