@@ -27,11 +27,14 @@ from cartwise.sources.tables import RawTables
 class ServingInputs:
     """Shared, lazily built inputs of the serving jobs for one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, requests: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, requests: DataFrame | None = None,
+                 strict_diet: bool = False, strict_availability: bool = False):
         self.spark = spark
         self.tables = RawTables(spark, data_dir)
         self._requests = requests
         self._parsed = None
+        self.strict_diet = strict_diet
+        self.strict_availability = strict_availability
 
     @property
     def menu(self) -> DataFrame:
@@ -78,10 +81,37 @@ class ServingInputs:
         )
 
     def scored(self, n: int = config.N_CANDIDATES) -> DataFrame:
-        c = self.candidates(n)
+        c = self.strict(self.candidates(n))
         return c.withColumn("score", ranking.fallback_score(F.col("boost"), F.col("popularity_score"),
                                                              F.col("is_bestseller")))
 
+    def strict(self, cands: DataFrame) -> DataFrame:
+        """Optional hard filters (off by default): a known vegetarian is offered only
+        vegetarian items (any item when the menu has none), and items must be
+        servable at the request's meal time."""
+        if not (self.strict_diet or self.strict_availability):
+            return cands
+        info = broadcast_if_small(self.menu.select("item_id", "is_veg", "availability"))
+        out = cands.join(info, "item_id", "left")
+        if self.strict_diet:
+            veg_users = self.tables.users.filter(F.col("veg_preference")).select("user_id", F.lit(True).alias("_veg"))
+            menu_veg = self.menu.groupBy("restaurant_id").agg(
+                F.max(F.coalesce("is_veg", F.lit(False)).cast("int")).alias("_any_veg"))
+            req_rows = self.valid().select("request_id", "user_id", "restaurant_id").join(
+                veg_users, "user_id", "left").join(broadcast_if_small(menu_veg), "restaurant_id", "left")
+            out = out.join(req_rows.select("request_id", "_veg", "_any_veg"), "request_id").filter(
+                ~F.coalesce("_veg", F.lit(False)) | (F.coalesce("_any_veg", F.lit(0)) == 0)
+                | F.coalesce("is_veg", F.lit(False))
+            ).drop("_veg", "_any_veg")
+        if self.strict_availability:
+            meal = request_context_frame(self.valid()).select(
+                "request_id",
+                F.element_at(F.array(*[F.lit(m) for m in config.MEAL_TIMES]), F.col("meal_time_enc") + 1)
+                .alias("_meal"))
+            out = out.join(meal, "request_id").filter(
+                ranking.available_at(F.col("availability"), F.col("_meal"))).drop("_meal")
+        return out.drop("is_veg", "availability")
+
     def strategy(self) -> DataFrame:
         users = self.tables.users.select("user_id").withColumn("_known", F.lit(True))
         return self.valid().select("request_id", "user_id", "restaurant_id").join(
@@ -191,18 +221,20 @@ def publish(df: DataFrame, path: str, key: str = "request_id", order: tuple[str,
 
 
 def recommend(spark: SparkSession, data_dir: str, model_path: str | None = None,
-              out_dir: str | None = None) -> DataFrame:
+              out_dir: str | None = None, strict_diet: bool = False,
+              strict_availability: bool = False) -> DataFrame:
     """The ten add-ons to show for every valid request, written keyed by request_id.
 
     Without a model the score is the model-free fallback; with ``model_path``
     the saved ranker's probability replaces it (the model is loaded once).  A
     path with no saved model falls back to the fallback score.  Requests that
     cannot be served are written to a quarantine table with the reason.
+    ``strict_diet`` and ``strict_availability`` turn on the optional hard filters.
     """
     from cartwise.plans.training import workspace
 
     base = out_dir or workspace(spark, data_dir, "recommend")
-    s = ServingInputs(spark, data_dir)
+    s = ServingInputs(spark, data_dir, strict_diet=strict_diet, strict_availability=strict_availability)
     publish(req.quarantined_requests(s.parsed()), os.path.join(base, "quarantine"), order=())
     model = load_saved_ranker(spark, model_path) if model_path else None
     if model is None:

@@ -300,3 +300,13 @@ def test_training_set_keeps_every_impression_once(spark, sf001):
     assert rows.count() == rows.select("interaction_id").distinct().count() == imps.count()
     splits = {r.split for r in rows.select("split").distinct().collect()}
     assert splits <= {"train", "validation", "test", "excluded"}
+
+
+def test_strict_filters_only_remove_rows(spark, sf001):
+    base = serving.ServingInputs(spark, sf001).scored()
+    strict = serving.ServingInputs(spark, sf001, strict_diet=True, strict_availability=True).scored()
+    keys = lambda df: {(r.request_id, r.item_id) for r in df.select("request_id", "item_id").collect()}
+    kept = keys(strict)
+    assert kept <= keys(base) and len(kept) < len(keys(base))
+    menu = {r.item_id: r for r in spark.read.parquet(os.path.join(sf001, "menu_items.parquet")).collect()}
+    assert all(menu[i].availability is not None for _, i in kept)
