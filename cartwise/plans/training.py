@@ -217,3 +217,66 @@ SELECT n.split, count(r.interaction_id) AS row_count, avg(r.label) AS positive_r
 FROM (VALUES ('train'), ('validation'), ('test'), ('excluded')) n(split)
 LEFT JOIN {SPLIT_ROWS_SQL} r USING (split) GROUP BY n.split
 """
+
+
+def _master_features_sql() -> str:
+    from cartwise.plans.features import (
+        CART_SNAPSHOTS_SQL,
+        CONTEXT_FEATURES_SQL,
+        ITEM_CART_INTERACTION_SQL,
+        ITEM_FEATURES_SQL,
+        LABEL_ENCODE_SQL,
+        ORDINAL_ENCODE_SQL,
+        RESTAURANT_FEATURES_SQL,
+    )
+
+    cols = ", ".join(f"coalesce(CAST({c} AS DOUBLE), 0.0) AS {c}" for c in config.MODEL_FEATURES)
+    return f"""
+WITH r AS {SPLIT_ROWS_SQL},
+uf AS (SELECT u.user_id, e.segment_enc, e.budget_enc, e.zone_enc, ln(1 + u.total_orders) AS user_log_orders,
+              coalesce(CAST(u.total_orders <= 2 AS INTEGER), 0) AS is_cold_start,
+              coalesce(CAST(u.total_orders BETWEEN 3 AND 10 AS INTEGER), 0) AS is_sparse_user,
+              u.beverage_order_rate, u.dessert_order_rate, u.starter_order_rate, u.offer_redemption_rate,
+              u.price_sensitivity, coalesce(u.avg_order_value, 0.0) AS avg_order_value
+       FROM users u JOIN ({ORDINAL_ENCODE_SQL}) e USING (user_id)),
+rf AS (SELECT f.restaurant_id, f.rtype_enc, coalesce(c.code, 0) AS cuisine_enc, f.rest_price_norm, f.rest_rating_norm,
+              f.rest_log_orders, coalesce(CAST(x.chain_indicator AS INTEGER), 0) AS chain_indicator,
+              coalesce(CAST(x.cloud_kitchen AS INTEGER), 0) AS cloud_kitchen,
+              coalesce(CAST(x.age_days < 90 AS INTEGER), 0) AS is_new_restaurant
+       FROM ({RESTAURANT_FEATURES_SQL}) f JOIN restaurants x USING (restaurant_id)
+       LEFT JOIN ({LABEL_ENCODE_SQL}) c ON c.cuisine_type = coalesce(x.cuisine_type, 'Other')),
+itf AS (SELECT f.item_id, f.category_enc, f.log_price, f.rating_norm, f.pop_score,
+               coalesce(CAST(m.is_bestseller AS INTEGER), 0) AS is_bestseller,
+               coalesce(CAST(m.is_veg AS INTEGER), 0) AS is_veg, coalesce(CAST(m.is_new_item AS INTEGER), 0) AS is_new_item,
+               coalesce(CAST(m.is_spicy AS INTEGER), 0) AS is_spicy, f.addon_ratio
+        FROM ({ITEM_FEATURES_SQL}) f JOIN menu_items m USING (item_id)),
+sn AS (SELECT order_id, sequence AS snapshot_seq, cart_item_count, ln(1 + cart_total_value) AS cart_value_log,
+              meal_completeness_score, CAST(has_main_course AS INTEGER) AS has_main_course,
+              CAST(has_beverage AS INTEGER) AS has_beverage, CAST(has_dessert AS INTEGER) AS has_dessert,
+              CAST(has_starter AS INTEGER) AS has_starter, CAST(has_bread AS INTEGER) AS has_bread,
+              CAST(NOT has_beverage AS INTEGER) AS missing_beverage, CAST(NOT has_dessert AS INTEGER) AS missing_dessert,
+              CAST(NOT has_starter AS INTEGER) AS missing_starter, CAST(NOT has_bread AS INTEGER) AS missing_bread,
+              CAST(cart_item_count = 1 AS INTEGER) AS is_single_item_cart
+       FROM ({CART_SNAPSHOTS_SQL})),
+ctx AS (SELECT * EXCLUDE (city_tier_enc) FROM ({CONTEXT_FEATURES_SQL})),
+ic AS (SELECT interaction_id, avg_complementarity FROM ({ITEM_CART_INTERACTION_SQL})),
+pb AS (SELECT DISTINCT interaction_id, 1.0 / ln(1 + CAST(coalesce(recommendation_position, 5) AS DOUBLE)) AS position_bias
+       FROM impressions)
+SELECT r.interaction_id, r.split, {cols}
+FROM r LEFT JOIN sn USING (order_id, snapshot_seq) LEFT JOIN ctx USING (order_id) LEFT JOIN ic USING (interaction_id)
+LEFT JOIN pb USING (interaction_id) LEFT JOIN uf USING (user_id) LEFT JOIN rf USING (restaurant_id)
+LEFT JOIN itf ON itf.item_id = r.recommended_item_id
+"""
+
+
+MASTER_FEATURES_SQL = _master_features_sql()
+
+STANDARDIZE_SQL = f"""
+WITH m AS (SELECT * FROM ({MASTER_FEATURES_SQL}) WHERE split = 'train'),
+l AS (UNPIVOT (SELECT * EXCLUDE (interaction_id, split) FROM m) ON COLUMNS(*) INTO NAME feature VALUE x),
+pos AS (SELECT * FROM (VALUES {", ".join(f"('{c}', {i})" for i, c in enumerate(config.MODEL_FEATURES))})
+        p(feature, position))
+SELECT feature, CAST(position AS INTEGER) AS position, avg(x) AS mean,
+       CASE WHEN coalesce(stddev_pop(x), 0) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
+FROM l JOIN pos USING (feature) GROUP BY ALL
+"""
