@@ -39,6 +39,16 @@ def round_to(c: str | Column, digits: int) -> Column:
     return F.signum(x) * r / p
 
 
+def exact_mean(c: str | Column, scale: int = 2) -> Column:
+    """Mean of a column of values with at most ``scale`` decimals, summed exactly.
+
+    The decimal sum does not depend on the order rows arrive in, so the result
+    is the same however the data is partitioned (a double sum is not).
+    """
+    x = col_of(c)
+    return F.sum(x.cast(f"decimal(38,{scale})")).cast("double") / F.count(x)
+
+
 def clamp(c: str | Column, lo: float, hi: float) -> Column:
     return F.least(F.greatest(col_of(c), F.lit(lo)), F.lit(hi))
 

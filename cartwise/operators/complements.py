@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwise import config
-from cartwise.functions.columns import clamp, round_to
+from cartwise.functions.columns import clamp, exact_mean, round_to
 from cartwise.functions.sizing import broadcast_if_small
 
 
@@ -121,7 +121,7 @@ def item_cart_interaction(impressions: DataFrame, seq_lines: DataFrame, edges: D
         .join(cand_info, "cand", "left")
     )
     agg = enriched.groupBy("order_id", "interaction_id").agg(
-        F.avg("complementarity_score").alias("_avg"),
+        exact_mean("complementarity_score", 4).alias("_avg"),
         F.max("complementarity_score").alias("_max"),
         F.count("complementarity_score").alias("_n"),
         F.max((F.col("cart_item") == F.col("cand")).cast("int")).alias("_in_cart"),
@@ -134,7 +134,8 @@ def item_cart_interaction(impressions: DataFrame, seq_lines: DataFrame, edges: D
         .alias("_cart_prices"),
     )
     known = F.col("_cart_prices")
-    mean_price = F.aggregate(known, F.lit(0.0), lambda acc, x: acc + x["cart_price"]) / F.size(known)
+    mean_price = F.aggregate(known, F.lit(0).cast("decimal(38,2)"),
+                             lambda acc, x: acc + x["cart_price"].cast("decimal(38,2)")).cast("double") / F.size(known)
     denom = F.when(F.size(known) > 0, mean_price).otherwise(F.col("cand_price"))
     ratio = (
         F.when(F.col("cand_price").isNull(), F.lit(1.0))

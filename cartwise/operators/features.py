@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwise import config
 from cartwise.functions.calendar import calendar_columns, context_codes
-from cartwise.functions.columns import city_tier, lookup
+from cartwise.functions.columns import city_tier, exact_mean, lookup
 
 
 def calendar_context(orders: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def user_order_stats(orders: DataFrame, rollup: DataFrame) -> DataFrame:
     ).join(rollup.select("order_id", "final_value"), "order_id")
     agg = o.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("order_count"),
-        F.avg("final_value").alias("avg_final_value"),
+        exact_mean("final_value").alias("avg_final_value"),
         F.coalesce(F.stddev_samp("final_value"), F.lit(0.0)).alias("std_final_value"),
         F.sum(F.col("final_value").cast("decimal(18,2)")).cast("double").alias("sum_final_value"),
         F.count_if("_wk").alias("weekend_orders"),
@@ -204,7 +204,7 @@ def restaurant_features(restaurants: DataFrame, orders: DataFrame, rollup: DataF
         F.coalesce(cal["is_peak_hour"], F.lit(False)).alias("_pk"),
     ).join(rollup.select("order_id", "final_value"), "order_id")
     agg = o.groupBy("restaurant_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.avg("final_value").alias("_aov"),
+        F.count(F.lit(1)).alias("_n"), exact_mean("final_value").alias("_aov"),
         F.avg(F.col("_wk").cast("double")).alias("_wr"), F.avg(F.col("_pk").cast("double")).alias("_pr"),
     )
     r = restaurants.join(agg, "restaurant_id", "left")

@@ -310,3 +310,34 @@ def test_strict_filters_only_remove_rows(spark, sf001):
     assert kept <= keys(base) and len(kept) < len(keys(base))
     menu = {r.item_id: r for r in spark.read.parquet(os.path.join(sf001, "menu_items.parquet")).collect()}
     assert all(menu[i].availability is not None for _, i in kept)
+
+
+def test_recommend_laws(spark, sf01):
+    recs = serving.recommend(spark, sf01, out_dir=tempfile.mkdtemp()).collect()
+    carts = {r.request_id: {e.item_id for e in r.cart} for r in serving.ServingInputs(spark, sf01).valid().collect()}
+    by_req = defaultdict(list)
+    for r in recs:
+        by_req[r.request_id].append(r)
+    for rid, rows in by_req.items():
+        items = [r.item_id for r in rows]
+        assert len(items) == len(set(items)) <= 10
+        assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
+        assert not set(items) & carts[rid]
+        assert len({r.strategy for r in rows}) == 1
+
+
+@pytest.mark.parametrize("job", ["cart_snapshots", "candidates", "item_cart_interaction"])
+def test_partitioning_does_not_change_results(spark, sf001, job):
+    from cartwise.plans import features as fp
+
+    fn = {"cart_snapshots": fp.cart_snapshots, "item_cart_interaction": fp.item_cart_interaction,
+          "candidates": serving.candidates}[job]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = fn(spark, sf001).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        b = fn(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
