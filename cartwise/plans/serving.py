@@ -28,8 +28,10 @@ class ServingInputs:
     """Shared, lazily built inputs of the serving jobs for one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, requests: DataFrame | None = None,
-                 strict_diet: bool = False, strict_availability: bool = False):
+                 strict_diet: bool = False, strict_availability: bool = False,
+                 static_index: DataFrame | None = None):
         self.spark = spark
+        self._static_index = static_index
         self.tables = RawTables(spark, data_dir)
         self._requests = requests
         self._parsed = None
@@ -70,6 +72,9 @@ class ServingInputs:
         return complements.complement_index(self.edges(), k)
 
     def index_items(self, k: int) -> DataFrame:
+        """Top-k complement edges with target item columns (a static table; reused when given)."""
+        if self._static_index is not None:
+            return broadcast_if_small(self._static_index.filter(F.col("rank") <= k))
         return broadcast_if_small(cand.index_with_items(self.index(k), self.menu))
 
     def candidates(self, n: int = config.N_CANDIDATES) -> DataFrame:
