@@ -57,3 +57,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(conf)
     return conf
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int, target_bytes: int = 128 * 1024 * 1024) -> int:
+    """Set ``spark.sql.shuffle.partitions`` from the input size (about three shuffle
+    partitions per ``target_bytes`` of input, never below the cluster's default
+    parallelism).  Adaptive execution coalesces partitions that turn out small,
+    so erring high keeps each task's sort and hash state inside executor memory
+    without leaving small jobs over-split."""
+    parallelism = spark.sparkContext.defaultParallelism
+    n = max(parallelism, -(-3 * input_bytes // target_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    return n

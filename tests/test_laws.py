@@ -341,3 +341,16 @@ def test_partitioning_does_not_change_results(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_size_shuffles_scales_with_input(spark):
+    from cartwise.session import size_shuffles
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        small = size_shuffles(spark, 10)
+        big = size_shuffles(spark, 100 * 1024 ** 4)
+        assert small == spark.sparkContext.defaultParallelism
+        assert big == 3 * 100 * 1024 ** 4 // (128 * 1024 ** 2)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
