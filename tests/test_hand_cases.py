@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwise.operators import carts, complements, metrics, ranking
 from cartwise.plans import serving
 from cartwise.sources import requests as req
-from tests.fixtures import MENU, R1, frame, menu, requests
+from tests.fixtures import R1, frame, menu, requests
 
 
 def edges_of(spark):

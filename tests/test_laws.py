@@ -3,7 +3,6 @@
 import math
 import os
 import re
-import shutil
 import tempfile
 from collections import Counter, defaultdict
 
@@ -11,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartwise.operators import sequential, text
+from cartwise.operators import sequential
 from cartwise.plans import business, maintenance, semantic, serving
 from cartwise.sources.tables import TABLES
 
