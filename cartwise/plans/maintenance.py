@@ -33,3 +33,33 @@ def negative_slates(spark: SparkSession, data_dir: str) -> DataFrame:
     f = FeatureInputs(spark, data_dir)
     snaps = carts.cart_snapshots(f.seq_lines(), keep=["restaurant_id"])
     return sampling.negative_slates(snaps, f.t.menu_items)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+NEGATIVE_SLATES_SQL = """
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY added_at, order_item_id) AS seq
+           FROM (SELECT DISTINCT * FROM order_lines)),
+s AS (SELECT order_id, restaurant_id, seq AS sequence, item_id AS next_item_added,
+             count(*) OVER (PARTITION BY order_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS cart_item_count FROM l),
+sz AS (SELECT restaurant_id, count(*) AS menu_size FROM menu_items GROUP BY 1),
+snap AS (SELECT s.*, 8 + ('0x' || substr(md5('42:' || s.order_id || ':' || s.sequence || ':size'), 1, 8))::BIGINT % 3
+                 AS slate_size
+         FROM s JOIN sz USING (restaurant_id) WHERE s.cart_item_count >= 1 AND sz.menu_size >= 2),
+neg AS (SELECT order_id, sequence, item_id, false AS is_positive_label FROM (
+          SELECT sn.order_id, sn.sequence, m.item_id, sn.slate_size,
+                 row_number() OVER (PARTITION BY sn.order_id, sn.sequence ORDER BY
+                   ('0x' || substr(md5('42:' || sn.order_id || ':' || sn.sequence || ':' || m.item_id), 1, 8))::BIGINT,
+                   m.item_id) AS r
+          FROM snap sn JOIN menu_items m ON m.restaurant_id = sn.restaurant_id AND m.item_id <> sn.next_item_added)
+        WHERE r <= slate_size - 1),
+slate AS (SELECT order_id, sequence, next_item_added AS item_id, true AS is_positive_label FROM snap
+          UNION ALL SELECT * FROM neg)
+SELECT order_id, sequence, item_id,
+       CAST(row_number() OVER (PARTITION BY order_id, sequence ORDER BY
+         ('0x' || substr(md5('42:' || order_id || ':' || sequence || ':' || item_id || ':pos'), 1, 8))::BIGINT,
+         item_id) AS INTEGER) AS position,
+       is_positive_label
+FROM slate
+"""

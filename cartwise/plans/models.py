@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cartwise import config
 from cartwise.functions.calendar import calendar_columns
-from cartwise.functions.columns import city_tier, clamp
+from cartwise.functions.columns import city_tier, clamp, portable_hash_order
 from cartwise.operators import metrics
 from cartwise.plans.features import CART_SNAPSHOTS_SQL, ITEM_CART_INTERACTION_SQL
 from cartwise.plans.training import SPLIT_ROWS_SQL, TrainingSet, fit_scaler
@@ -132,7 +132,7 @@ class Rankers:
         counts = train.agg(F.sum("label").alias("p"), F.count(F.lit(1)).alias("t")).first()
         pos, neg = int(counts["p"] or 0), int(counts["t"] - (counts["p"] or 0))
         n = min(BALANCED_CAP, pos, neg)
-        h = F.xxhash64(F.lit(config.HASH_SEED), F.col("interaction_id"))
+        h = portable_hash_order("interaction_id")
         parts = [train.filter(F.col("label") == lab).orderBy(h, "interaction_id").limit(n) for lab in (1, 0)]
         return parts[0].unionByName(parts[1])
 
@@ -493,6 +493,15 @@ UNION ALL SELECT 'fp_by_meal_time', meal_time, count(*) FROM r WHERE pred AND NO
 """
 
 
+BALANCED_SAMPLE_SQL = f"""
+WITH t AS (SELECT interaction_id, label FROM {SPLIT_ROWS_SQL} WHERE split = 'train'),
+n AS (SELECT least(15000, sum(label), count(*) - sum(label)) AS n FROM t),
+r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY
+        ('0x' || substr(md5('42:' || interaction_id), 1, 8))::BIGINT, interaction_id) AS k FROM t)
+SELECT interaction_id, label FROM r, n WHERE k <= n.n
+"""
+
+
 POPULARITY_BASELINE_SQL = f"""
 WITH r AS (SELECT t.interaction_id, t.label, coalesce(m.popularity_score, 0.0) AS score
            FROM (SELECT * FROM {SPLIT_ROWS_SQL} WHERE split = 'test') t
