@@ -669,3 +669,19 @@ SELECT request_id, item_id,
          0.0), 1.0) END AS rule_score
 FROM t
 """
+
+REQUEST_QUARANTINE_SQL = """
+WITH req AS (SELECT request_id, any_value(received_at) AS received_at,
+                    CASE WHEN json_valid(any_value(body)) THEN any_value(body) END AS body
+             FROM rec_requests GROUP BY request_id),
+t AS (SELECT request_id, received_at, coalesce(json_type(body) = 'OBJECT', false) AS is_obj,
+             json_type(body, '$.user_id') AS ut, json_type(body, '$.restaurant_id') AS rt FROM req)
+SELECT request_id, received_at,
+       CASE WHEN NOT is_obj THEN 'malformed_json'
+            WHEN ut IS NULL OR ut = 'NULL' THEN 'missing_user_id'
+            WHEN ut NOT IN ('BIGINT', 'UBIGINT') THEN 'non_integer_user_id'
+            WHEN rt IS NULL OR rt = 'NULL' THEN 'missing_restaurant_id'
+            WHEN rt NOT IN ('BIGINT', 'UBIGINT') THEN 'non_integer_restaurant_id' END AS reason
+FROM t
+WHERE NOT is_obj OR ut IS NULL OR ut NOT IN ('BIGINT', 'UBIGINT') OR rt IS NULL OR rt NOT IN ('BIGINT', 'UBIGINT')
+"""
