@@ -63,3 +63,9 @@ SELECT order_id, sequence, item_id,
        is_positive_label
 FROM slate
 """
+
+LOAD_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_read, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS rows_written"
+    for t in TABLES
+)
