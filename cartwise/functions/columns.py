@@ -94,6 +94,24 @@ def portable_hash_order(*cols: str | Column, seed: int = config.HASH_SEED) -> Co
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
 
 
+# Chebyshev fit of erfc (Numerical Recipes form), lowest power first.
+ERFC_COEFFS = [
+    -1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
+    0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277,
+]
+
+
+def norm_cdf_sql(x: str) -> str:
+    """The same standard normal distribution function as SQL text over expression ``x``."""
+    z = f"(({x}) / {2.0 ** 0.5!r})"
+    t = f"(1.0 / (1.0 + 0.5 * abs({z})))"
+    poly = f"{ERFC_COEFFS[-1]!r}"
+    for cf in reversed(ERFC_COEFFS[:-1]):
+        poly = f"({cf!r} + {t} * {poly})"
+    erfc_abs = f"({t} * exp(-abs({z}) * abs({z}) + {poly}))"
+    return f"(1.0 - 0.5 * CASE WHEN {z} >= 0 THEN {erfc_abs} ELSE 2.0 - {erfc_abs} END)"
+
+
 def norm_cdf(x: str | Column) -> Column:
     """Standard normal distribution function as a pure expression.
 
@@ -103,10 +121,7 @@ def norm_cdf(x: str | Column) -> Column:
     z = col_of(x) / F.lit(2.0**0.5)
     a = F.abs(z)
     t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * a)
-    coeffs = [
-        -1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-        0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277,
-    ]
+    coeffs = ERFC_COEFFS
     poly = F.lit(coeffs[-1])
     for cf in reversed(coeffs[:-1]):
         poly = F.lit(cf) + t * poly
