@@ -685,3 +685,19 @@ SELECT request_id, received_at,
 FROM t
 WHERE NOT is_obj OR ut IS NULL OR ut NOT IN ('BIGINT', 'UBIGINT') OR rt IS NULL OR rt NOT IN ('BIGINT', 'UBIGINT')
 """
+
+RECOMMEND_RESPONSES_SQL = f"""
+WITH {SERVING_CTES},
+strat AS (SELECT v.request_id, v.user_id, v.restaurant_id,
+                 CASE WHEN EXISTS (SELECT 1 FROM users u WHERE u.user_id = v.user_id) THEN 'personalized'
+                      ELSE 'cold_start' END AS strategy FROM valid v),
+recs AS (SELECT r.request_id, r.final_rank, r.item_id, m.item_name, m.category, m.price, round(r.score, 4) AS score
+         FROM reranked r JOIN menu_items m USING (item_id))
+SELECT s.request_id, s.user_id, s.restaurant_id,
+       coalesce(list({{'item_id': x.item_id, 'item_name': x.item_name, 'category': x.category, 'price': x.price,
+                      'score': x.score, 'strategy': s.strategy}} ORDER BY x.final_rank)
+                FILTER (WHERE x.item_id IS NOT NULL), []) AS recommendations,
+       CASE WHEN count(x.item_id) = 0 THEN 'no_candidates' ELSE any_value(s.strategy) END AS strategy_used
+FROM strat s LEFT JOIN recs x USING (request_id)
+GROUP BY s.request_id, s.user_id, s.restaurant_id
+"""
