@@ -21,7 +21,7 @@ def menu_rows(spark, sf001):
 
 
 def brute_tfidf(rows, size=500):
-    """TF-IDF as the contract states it, in plain Python."""
+    """TF-IDF by its definition (tokens, bigrams, 500-term vocabulary, smoothed idf, L2 norm), in plain Python."""
     pat = re.compile(r"[^\W]{2,}", re.UNICODE)
     docs = {}
     for r in rows:
