@@ -119,5 +119,7 @@ def keep_quality(docs: DataFrame, rules: dict[str, tuple[float | None, float | N
     """The rows of ``docs``, columns unchanged, whose text ``assess_quality`` would keep."""
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
     m = F.col("measures")
-    return (_measure(docs.select(row.alias("row"), F.col(text_col).alias("text")))
-            .where(~base_failure(m) & passes(m, rules)).select("row.*"))
+    judged = _measure(docs.select(row.alias("row"), F.col(text_col).alias("text")))
+    # The row number keeps Spark from moving the condition below the measures and computing them again for each test.
+    return (judged.select("row", "measures", F.monotonically_increasing_id().alias("place"))
+            .where((F.col("place") >= 0) & ~base_failure(m) & passes(m, rules)).select("row.*"))
