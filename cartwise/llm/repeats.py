@@ -147,8 +147,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             body, ends_at = data[spread(first, size)], np.append(0, np.cumsum(size))
             cuts = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group))
             rows = [packer.compress(b"".join((
-                np.int64(j - i).tobytes(), document[i:j].astype("<i8").tobytes(), offset[i:j].astype("<i8").tobytes(),
-                size[i:j].astype("<i8").tobytes(), body[ends_at[i]:ends_at[j]].tobytes())))
+                np.int64(j - i).tobytes(), document[i:j].astype("<i8").tobytes(), offset[i:j].astype("<u4").tobytes(),
+                size[i:j].astype("<u4").tobytes(), body[ends_at[i]:ends_at[j]].tobytes())))
                 for i, j in zip(cuts[:-1], cuts[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(group[cuts[:-1]]), pa.array(rows, pa.binary())],
                                              names=["group", "stretches"])
@@ -158,7 +158,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         for row in table.column("stretches"):
             raw = unpacker.decompress(row.as_py())
             n = int(np.frombuffer(raw, "<i8", 1)[0])
-            parts.append((*np.frombuffer(raw, "<i8", 3 * n, 8).reshape(3, n), np.frombuffer(raw, np.uint8, -1, 8 + 24 * n)))
+            parts.append((np.frombuffer(raw, "<i8", n, 8), *np.frombuffer(raw, "<u4", 2 * n, 8 + 8 * n).reshape(2, n).astype(np.int64),
+                          np.frombuffer(raw, np.uint8, -1, 8 + 16 * n)))
         document, offset, size, body = (np.concatenate(x) for x in zip(*parts))
         later = later_copies(body, size, document, length)
         count = size - length + 1
@@ -188,6 +189,14 @@ def merge_spans(spans: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
 
+def exact_copies(texts: DataFrame, length: int) -> DataFrame:
+    """``id``, ``digest`` and bytes (``end``) of texts of at least ``length`` bytes that a smaller id has as well."""
+    digests = saved(texts.select("id", F.sha2("text", 256).alias("digest"), F.octet_length("text").cast("long").alias("end"))
+                    .where(F.col("end") >= length))
+    firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return digests.join(firsts, "digest").where("id > first").select("id", "digest", "end").distinct()
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: the id, ``n_bytes`` of the UTF-8 text, the sorted ``spans`` (start, end) removed from
     it and the ``kept`` bytes.
@@ -198,7 +207,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     remove each other, and each loses the spans found in any of them.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    spans = saved(merge_spans(repeated_spans(texts.where("id is not null"), length)).withColumnRenamed("id", "span_id"))
+    searched = texts.where("id is not null")
+    # Whole copies go at once; whatever they share with other texts, their first copy shares too.
+    copies = saved(exact_copies(searched, length))
+    others = (searched.withColumn("digest", F.sha2("text", 256))
+              .join(broadcast_counted(copies, MAX_BROADCAST_DOCUMENTS), ["id", "digest"], "left_anti").select("id", "text"))
+    found = repeated_spans(others, length).union(copies.select("id", F.lit(0).cast("long"), "end"))
+    spans = saved(merge_spans(found).withColumnRenamed("id", "span_id"))
     data = F.col("text").cast("binary")
     edges = F.concat(F.array(F.lit(0).cast("long")), F.flatten(F.transform("spans", lambda s: F.array(s["start"], s["end"]))),
                      F.array(F.octet_length("text").cast("long")))
