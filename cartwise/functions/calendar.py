@@ -110,9 +110,9 @@ def context_codes(hour: Column, wd: Column, meal: Column, seas: Column, fest: Co
 def parse_local_time(s: str | Column) -> Column:
     """ISO local date-time text to TIMESTAMP_NTZ; a trailing zone offset is ignored.
 
-    Unparseable text gives null (``try_cast``), never an error.
+    Text without a full date and time gives null, never an error.
     """
     stripped = F.regexp_replace(
         F.trim(col_of(s)), r"^(.*[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)(Z|[+-]\d{2}(:?\d{2})?)$", "$1"
     )
-    return stripped.try_cast("timestamp_ntz")
+    return F.when(stripped.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), stripped.try_cast("timestamp_ntz"))

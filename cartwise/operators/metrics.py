@@ -92,6 +92,15 @@ def auc_ap(rows: DataFrame, group: list[str] | None = None, score: str = "score"
     lab = F.col(label).cast("long")
     distinct = rows.groupBy(*g, F.col(score).alias("_s")).agg(
         F.sum(lab).alias("_p"), F.sum(F.lit(1) - lab).alias("_n"))
+    return auc_from_counts(distinct, g, buckets)
+
+
+def auc_from_counts(distinct: DataFrame, group: list[str] | None = None, buckets: int = BUCKETS) -> DataFrame:
+    """``auc_ap`` from one row per group and distinct score ``_s`` with its positives ``_p`` and negatives ``_n``.
+
+    Products are taken as doubles: positives times negatives outgrow 64-bit integers.
+    """
+    g = list(group or [])
     # quantile bucket boundaries of the distinct scores, per group (small)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = distinct.groupBy(*g).agg(F.percentile_approx("_s", probs, 10000).alias("_b"))
@@ -116,14 +125,14 @@ def auc_ap(rows: DataFrame, group: list[str] | None = None, score: str = "score"
     tp_incl = F.col("_tp_above") + F.col("_p")
     fp_incl = F.col("_fp_above") + F.col("_n")
     out = d.groupBy(*keys).agg(
-        F.sum(F.col("_n") * (F.col("_tp_above") + F.col("_p") / F.lit(2.0))).alias("_auc_num"),
-        F.sum(F.col("_p") * tp_incl / (tp_incl + fp_incl)).alias("_ap_num"),
+        F.sum(F.col("_n").cast("double") * (F.col("_tp_above") + F.col("_p") / F.lit(2.0))).alias("_auc_num"),
+        F.sum(F.col("_p").cast("double") * tp_incl / (tp_incl + fp_incl)).alias("_ap_num"),
         F.first("_tot_p").alias("positives"), F.first("_tot_n").alias("negatives"),
     )
     res = out.select(
         *keys,
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("_auc_num") / (F.col("positives") * F.col("negatives"))).alias("auc"),
+               F.col("_auc_num") / (F.col("positives").cast("double") * F.col("negatives"))).alias("auc"),
         F.when(F.col("positives") > 0, F.col("_ap_num") / F.col("positives")).alias("ap"),
         F.col("positives").cast("bigint").alias("positives"),
         F.col("negatives").cast("bigint").alias("negatives"),
@@ -206,12 +215,12 @@ def binned_auc(rows: DataFrame, score: str = "score", label: str = "label", bins
     w = Window.orderBy(F.desc("_bin")).rowsBetween(Window.unboundedPreceding, -1)
     cum = hist.withColumn("_tp_above", F.coalesce(F.sum("_p").over(w), F.lit(0)))
     out = cum.agg(
-        F.sum(F.col("_n") * (F.col("_tp_above") + F.col("_p") / F.lit(2.0))).alias("_num"),
+        F.sum(F.col("_n").cast("double") * (F.col("_tp_above") + F.col("_p") / F.lit(2.0))).alias("_num"),
         F.sum("_p").alias("positives"), F.sum("_n").alias("negatives"),
     )
     return out.select(
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("_num") / (F.col("positives") * F.col("negatives"))).alias("auc"),
+               F.col("_num") / (F.col("positives").cast("double") * F.col("negatives"))).alias("auc"),
         F.col("positives").cast("bigint").alias("positives"), F.col("negatives").cast("bigint").alias("negatives"),
     )
 

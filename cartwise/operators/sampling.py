@@ -31,7 +31,7 @@ def negative_slates(snapshots: DataFrame, menu: DataFrame, min_size: int = 8, ma
     )
     w = Window.partitionBy(*key).orderBy(portable_hash_order("order_id", "sequence", "item_id"), "item_id")
     negatives = others.withColumn("_r", F.row_number().over(w)).filter(
-        F.col("_r") <= F.col("slate_size") - 1).select(*key, "item_id", F.lit(False).alias("is_positive_label"))
+        F.col("_r") <= F.least("slate_size", "menu_size") - 1).select(*key, "item_id", F.lit(False).alias("is_positive_label"))
     positives = snaps.select(*key, F.col("next_item_added").alias("item_id"), F.lit(True).alias("is_positive_label"))
     slate = positives.unionByName(negatives)
     wp = Window.partitionBy(*key).orderBy(portable_hash_order("order_id", "sequence", "item_id", F.lit("pos")),

@@ -45,15 +45,15 @@ s AS (SELECT order_id, restaurant_id, seq AS sequence, item_id AS next_item_adde
                AS cart_item_count FROM l),
 sz AS (SELECT restaurant_id, count(*) AS menu_size FROM menu_items GROUP BY 1),
 snap AS (SELECT s.*, 8 + ('0x' || substr(md5('42:' || s.order_id || ':' || s.sequence || ':size'), 1, 8))::BIGINT % 3
-                 AS slate_size
+                 AS slate_size, sz.menu_size
          FROM s JOIN sz USING (restaurant_id) WHERE s.cart_item_count >= 1 AND sz.menu_size >= 2),
 neg AS (SELECT order_id, sequence, item_id, false AS is_positive_label FROM (
-          SELECT sn.order_id, sn.sequence, m.item_id, sn.slate_size,
+          SELECT sn.order_id, sn.sequence, m.item_id, sn.slate_size, sn.menu_size,
                  row_number() OVER (PARTITION BY sn.order_id, sn.sequence ORDER BY
                    ('0x' || substr(md5('42:' || sn.order_id || ':' || sn.sequence || ':' || m.item_id), 1, 8))::BIGINT,
                    m.item_id) AS r
           FROM snap sn JOIN menu_items m ON m.restaurant_id = sn.restaurant_id AND m.item_id <> sn.next_item_added)
-        WHERE r <= slate_size - 1),
+        WHERE r <= least(slate_size, menu_size) - 1),
 slate AS (SELECT order_id, sequence, next_item_added AS item_id, true AS is_positive_label FROM snap
           UNION ALL SELECT * FROM neg)
 SELECT order_id, sequence, item_id,

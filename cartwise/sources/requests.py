@@ -11,10 +11,7 @@ from pyspark.sql import types as T
 REQUEST_BODY = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("restaurant_id", T.LongType()),
-    T.StructField("cart_items", T.ArrayType(T.StructType([
-        T.StructField("item_id", T.LongType()),
-        T.StructField("quantity", T.IntegerType()),
-    ]))),
+    T.StructField("cart_items", T.ArrayType(T.StringType())),
     T.StructField("context", T.StructType([
         T.StructField("timestamp", T.StringType()),
         T.StructField("city", T.StringType()),
@@ -22,6 +19,11 @@ REQUEST_BODY = T.StructType([
     ])),
 ])
 
+# Each cart entry is read on its own, so that a bad one spoils no other.
+CART_ENTRY = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("quantity", T.IntegerType())])
+
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
 # Untyped view, used only to tell "absent" from "present but not an integer".
 _RAW_IDS = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -37,13 +39,16 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     integer item_id, 1-based array positions kept), cart_size (entries in the body),
     ctx_timestamp, ctx_city, ctx_zone, reason.
     """
-    body = F.from_json(F.col("body"), REQUEST_BODY)
-    raw = F.from_json(F.col("body"), _RAW_IDS)
+    body = F.from_json(F.col("body"), REQUEST_BODY, STRICT_JSON)
+    raw = F.from_json(F.col("body"), _RAW_IDS, STRICT_JSON)
+    # Inside brackets, text after the object makes the whole invalid or a second element.
+    alone = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(_RAW_IDS), STRICT_JSON)
     parsed = requests.select(
         "request_id", "received_at", body.alias("b"), raw.alias("r"),
-        F.json_object_keys(F.col("body")).isNotNull().alias("_is_obj"),
+        F.coalesce(F.json_object_keys(F.col("body")).isNotNull() & (F.size(alone) == 1), F.lit(False)).alias("_is_obj"),
     )
-    entries = F.coalesce(F.col("b.cart_items"), F.array())
+    entries = F.transform(F.coalesce(F.col("b.cart_items"), F.array()),
+                          lambda e: F.from_json(e, CART_ENTRY, STRICT_JSON))
     cart = F.filter(
         F.transform(
             entries,

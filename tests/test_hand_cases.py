@@ -222,3 +222,44 @@ def test_slate_metrics_small(spark):
     assert m[1].precision == 0.5 and m[1].recall == 1.0 and m[1].rr == 0.5
     assert m[1].ndcg == pytest.approx((1 / math.log2(3)) / (1.0 + 1e-9))
     assert m[2].precision == 0.0 and m[2].ndcg == 0.0 and m[2].rr == 0.0
+
+
+def test_request_bodies_are_read_strictly(spark):
+    """Made-up bodies: a bad cart entry keeps its place, and only one plain JSON object is valid."""
+    from cartwise.sources.requests import parse_requests
+
+    ids = '"user_id": 1, "restaurant_id": 2'
+    bodies = ["{%s, \"cart_items\": [5, {\"item_id\": 7}, null, {\"item_id\": \"x\"}, {\"item_id\": 8, \"quantity\": 3}]}" % ids,
+              "{'user_id': 1, 'restaurant_id': 2}", "{%s} tail" % ids, "{%s}, {}" % ids, "[1]", "{%s, \"cart_items\": null}" % ids,
+              "{%s" % ids, None]
+    rows = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)], "request_id long, received_at timestamp_ntz, body string")
+    got = {r.request_id: r for r in parse_requests(rows).collect()}
+    assert [(e.position, e.item_id, e.quantity) for e in got[0].cart] == [(2, 7, 1), (5, 8, 3)]
+    assert [i for i in got if got[i].reason is None] == [0, 5]
+
+
+def test_a_time_needs_a_full_date_and_time(spark):
+    from cartwise.functions.calendar import parse_local_time
+
+    texts = ["2025", "2025-03-04", "2025-03-04T05:06", "2025-03-04T05:06:07+05:30", "soon", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_local_time("t").alias("t")).collect()
+    assert [r.t is not None for r in rows] == [False, False, True, True, False, False]
+
+
+def test_auc_of_billions_of_rows_does_not_overflow(spark):
+    from cartwise.operators.metrics import auc_from_counts
+
+    counts = spark.createDataFrame([(0.9, 6_000_000_000, 1_000_000_000), (0.1, 1_000_000_000, 6_000_000_000)], "_s double, _p long, _n long")
+    r = auc_from_counts(counts).first()
+    assert abs(r.auc - (36 + 6 / 2 + 6 / 2) / 49) < 1e-9
+
+
+def test_small_menus_give_short_slates(spark):
+    """The next item may be missing from the menu; the slate then still has no more items than the menu."""
+    from cartwise.operators.sampling import negative_slates
+
+    menu = spark.createDataFrame([(1, i) for i in range(5)], "restaurant_id long, item_id long")
+    snapshots = spark.createDataFrame([(10, 1, 2, 1, 99), (11, 1, 2, 1, 3)],
+                                      "order_id long, restaurant_id long, sequence int, cart_item_count int, next_item_added long")
+    counts = negative_slates(snapshots, menu).groupBy("order_id").count().collect()
+    assert {r.order_id: r["count"] for r in counts} == {10: 5, 11: 5}

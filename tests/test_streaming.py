@@ -1,10 +1,11 @@
-"""Streams equal their batch counterparts, including across a stop and restart."""
+"""Streams equal their batch counterparts across a stop and restart, in order of arrival and in reverse."""
 
 import os
 import tempfile
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -41,24 +42,26 @@ def rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_stream_recommend_equals_batch_across_restart(spark, sf001):
+@pytest.mark.parametrize("first, second", [([1, 2], [3, 4]), ([4, 3], [2, 1])])
+def test_stream_recommend_equals_batch_across_restart(spark, sf001, first, second):
     d, staged, target = staged_folder(spark, sf001, "rec_requests", 4)
     out = tempfile.mkdtemp(prefix="srec-")
-    move_parts(staged, target, [1, 2])
+    move_parts(staged, target, first)
     jobs.stream_recommend(spark, d, out_dir=out, max_files=1)
-    move_parts(staged, target, [3, 4])  # restart on the same checkpoint with new arrivals
+    move_parts(staged, target, second)  # restart on the same checkpoint with new arrivals
     got = jobs.stream_recommend(spark, d, out_dir=out, max_files=1)
     want = serving.recommend(spark, sf001)
     cols = want.columns
     assert rows(got.select(*cols), cols) == rows(want, cols)
 
 
-def test_stream_impression_ingest_dedupes_across_restart(spark, sf001):
+@pytest.mark.parametrize("first, second", [([1], [2, 3]), ([3], [2, 1])])
+def test_stream_impression_ingest_dedupes_across_restart(spark, sf001, first, second):
     d, staged, target = staged_folder(spark, sf001, "impressions", 3)
     out = tempfile.mkdtemp(prefix="simp-")
-    move_parts(staged, target, [1])
+    move_parts(staged, target, first)
     jobs.stream_impression_ingest(spark, d, out_dir=out)
-    move_parts(staged, target, [2, 3])
+    move_parts(staged, target, second)
     got = jobs.stream_impression_ingest(spark, d, out_dir=out)
     want = spark.read.parquet(os.path.join(sf001, "impressions.parquet")).dropDuplicates(["interaction_id"])
     assert got.count() == got.select("interaction_id").distinct().count() == want.count()
@@ -87,12 +90,13 @@ def brute_cart_state(events, menu):
     return out
 
 
-def test_stream_cart_state_equals_brute_force_across_restart(spark, sf001):
+@pytest.mark.parametrize("first, second", [([1], [2, 3]), ([3], [2, 1])])
+def test_stream_cart_state_equals_brute_force_across_restart(spark, sf001, first, second):
     d, staged, target = staged_folder(spark, sf001, "cart_events", 3)
     out = tempfile.mkdtemp(prefix="scart-")
-    move_parts(staged, target, [1])
+    move_parts(staged, target, first)
     jobs.stream_cart_state(spark, d, out_dir=out)
-    move_parts(staged, target, [2, 3])
+    move_parts(staged, target, second)
     got = {r.cart_id: (r.item_count, r.cart_value, r.meal_completeness, r.last_event_time)
            for r in jobs.stream_cart_state(spark, d, out_dir=out).collect()}
     events = spark.read.parquet(os.path.join(sf001, "cart_events.parquet")).collect()
@@ -100,5 +104,10 @@ def test_stream_cart_state_equals_brute_force_across_restart(spark, sf001):
             for r in spark.read.parquet(os.path.join(sf001, "menu_items.parquet")).collect()}
     want = brute_cart_state(events, menu)
     assert set(got) == set(want)
+    updates = defaultdict(list)
+    for r in spark.read.parquet(os.path.join(out, "updates")).collect():
+        assert len(r.item_ids) == r.item_count and r.user_id and r.restaurant_id
+        updates[r.cart_id].append(r.item_count)
+    assert updates and all(sorted(sizes) == list(range(1, len(sizes) + 1)) for sizes in updates.values())
     for k in want:
         assert got[k][:2] == want[k][:2] and abs(got[k][2] - want[k][2]) < 1e-9 and got[k][3] == want[k][3], k
