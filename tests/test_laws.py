@@ -170,20 +170,16 @@ def test_cart_attention_single_item_is_layer_norm_of_double(spark):
 
 
 def test_explore_tops_up_to_n(spark, sf001):
-    s = serving.ServingInputs(spark, sf001)
-    c = s.candidates(n=150)
-    per = {(r.request_id): (r.m, r.e) for r in c.groupBy("request_id").agg(
-        F.count_if(F.col("source") != "explore").alias("m"), F.count_if(F.col("source") == "explore").alias("e")
-    ).collect()}
-    menu_sizes = {r.restaurant_id: r.n for r in s.menu.groupBy("restaurant_id").agg(F.count("*").alias("n")).collect()}
-    reqs = {r.request_id: r for r in s.valid().collect()}
-    for rid, (m, e) in per.items():
-        r = reqs[rid]
-        cart = {x.item_id for x in r.cart}
-        assert m + e <= 150
-        if m < 150:
-            remaining = menu_sizes.get(r.restaurant_id, 0) - len(cart & set()) - 0
-            assert e <= remaining
+    s, n = serving.ServingInputs(spark, sf001), 150
+    menus, proposed, explored = defaultdict(set), defaultdict(set), defaultdict(set)
+    for r in s.menu.select("restaurant_id", "item_id").collect():
+        menus[r.restaurant_id].add(r.item_id)
+    for r in s.candidates(n=n).collect():
+        (explored if r.source == "explore" else proposed)[r.request_id].add(r.item_id)
+    for r in s.valid().collect():
+        rest = menus[r.restaurant_id] - {x.item_id for x in r.cart} - proposed[r.request_id]
+        assert explored[r.request_id] <= rest
+        assert len(explored[r.request_id]) == min(max(n - len(proposed[r.request_id]), 0), len(rest))
 
 
 def test_negative_slates_laws(spark, sf001):
