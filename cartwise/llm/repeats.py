@@ -5,9 +5,9 @@ document with a smaller id.  Every such string is filed under its minimiser, the
 smallest hash among its k-grams; equal strings have equal minimisers and so meet in
 one group.  Neighbouring strings with one minimiser travel as one stretch of text.
 
-A group sorts its strings by suffix order cut at ``length`` bytes, ties by document.
-The longest previous factor of a string reaches ``length`` exactly if its previous
-smaller document in this order shares all ``length`` bytes.  Such strings are later
+A group sorts its strings by suffix order cut at ``length`` bytes.  The longest previous
+factor of a string reaches ``length`` exactly if a smaller document stands beside it in
+this order, among the strings that share all ``length`` bytes.  Such strings are later
 copies; the first copy stays.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from cartwise.llm.common import Powers, broadcast_counted, mix, saved, text_blocks
 
 LENGTH = 50
-GRAM = 20
+GRAM = 16
 # Text that one group holds, about; stretches overlap and take about four times the corpus.
 GROUP_BYTES = 2 << 20
 MAX_BROADCAST_DOCUMENTS = 1_000_000
@@ -71,10 +71,18 @@ def spread(first: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.repeat(first - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
 
 
-def _ranks(keys: np.ndarray) -> np.ndarray:
+def _equal_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorting order of ``keys``, the rank of each sorted key and where each rank begins."""
     order = np.argsort(keys)
+    values = keys[order]
+    begins = np.append(True, values[1:] != values[:-1])
+    return order, np.cumsum(begins) - 1, np.flatnonzero(begins)
+
+
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    order, group, _ = _equal_runs(keys)
     ranks = np.empty(len(keys), np.uint64)
-    ranks[order] = np.cumsum(np.append(0, keys[order][1:] != keys[order][:-1])).astype(np.uint64)
+    ranks[order] = group
     return ranks
 
 
@@ -102,12 +110,10 @@ def later_copies(data: np.ndarray, size: np.ndarray, document: np.ndarray, lengt
     # Only stretches whose minimiser occurs in several documents can hold copies.
     bounds = np.column_stack([first, first + size - gram + 1]).ravel()
     lowest = np.minimum.reduceat(np.append(gram_hashes(data, gram), np.full(gram, ~np.uint64(0))), bounds)[::2]
-    order = np.lexsort((document, lowest))
-    group = np.append(True, lowest[order][1:] != lowest[order][:-1])
-    heads = np.flatnonzero(group)
-    mixed = document[order][heads] != document[order][np.append(heads[1:], len(order)) - 1]
+    order, group, heads = _equal_runs(lowest)
+    mixed = np.minimum.reduceat(document[order], heads) != np.maximum.reduceat(document[order], heads)
     shared = np.zeros(len(size), bool)
-    shared[order] = mixed[np.cumsum(group) - 1]
+    shared[order] = mixed[group]
 
     out = np.zeros(int(count.sum()), bool)
     if not shared.any():
@@ -117,11 +123,10 @@ def later_copies(data: np.ndarray, size: np.ndarray, document: np.ndarray, lengt
     at = spread(np.cumsum(own) - own, count[shared])
     owner = np.repeat(document[shared], count[shared])
     keys = suffix_keys(text, length)[at]
-    order = np.lexsort((owner, keys))
-    group = np.append(True, keys[order][1:] != keys[order][:-1])
-    smallest = owner[order][np.flatnonzero(group)][np.cumsum(group) - 1]
+    order, group, heads = _equal_runs(keys)
+    owner = owner[order]
     found = np.empty(len(order), bool)
-    found[order] = smallest < owner[order]
+    found[order] = np.minimum.reduceat(owner, heads)[group] < owner
     out[np.repeat(shared, count)] = found
     return out
 
