@@ -69,10 +69,14 @@ def complement_index(edges: DataFrame, k: int = 20) -> DataFrame:
 def top_pairs(edges: DataFrame, n: int = 500_000) -> DataFrame:
     """The n strongest edges overall, ranked (score desc, item_id_1, item_id_2).
 
-    A global order-by with a limit plans as a distributed top-k
-    (TakeOrderedAndProject): each task keeps n rows, then one merge.
+    Scores have four decimals, so counts per score are few and tell the lowest
+    score that can be among the n; only edges from there on are sorted.
     """
-    top = edges.orderBy(F.desc("complementarity_score"), "item_id_1", "item_id_2").limit(n)
+    score = F.coalesce("complementarity_score", F.lit(float("-inf")))
+    counts = edges.groupBy(score.alias("score")).agg(F.count(F.lit(1)).alias("n"))
+    above = F.sum("n").over(Window.orderBy(F.desc("score"))) - F.col("n")
+    lowest = counts.withColumn("above", above).where(F.col("above") < n).agg(F.min("score").alias("lowest"))
+    top = edges.join(F.broadcast(lowest), score >= F.col("lowest")).drop("lowest").orderBy(F.desc("complementarity_score"), "item_id_1", "item_id_2").limit(n)
     w = Window.orderBy(F.desc("complementarity_score"), "item_id_1", "item_id_2")
     return top.select(
         F.row_number().over(w).cast("bigint").alias("rank"),
@@ -143,7 +147,7 @@ def item_cart_interaction(impressions: DataFrame, seq_lines: DataFrame, edges: D
         .otherwise(F.least(F.lit(5.0), F.col("cand_price") / (denom + F.lit(1e-6))))
     )
     return agg.select(
-        "interaction_id",
+        "order_id", "interaction_id",
         F.coalesce("_avg", F.lit(0.0)).alias("avg_complementarity"),
         F.coalesce("_max", F.lit(0.0)).alias("max_complementarity"),
         F.col("_n").cast("int").alias("n_complement_matches"),

@@ -33,11 +33,10 @@ def tier_code(city) -> F.Column:
 
 def context_features(orders: DataFrame) -> DataFrame:
     """The ten numeric context features plus the order's city tier code."""
-    cal = calendar_context(orders.select("order_id", "ordered_at")).join(
-        orders.select("order_id", "weather", "city"), "order_id")
-    codes = context_codes(F.col("hour"), F.col("weekday"), F.col("meal_time"), F.col("season"),
-                          F.col("festival"), F.col("is_weekend"), F.col("is_peak_hour"))
-    return cal.select(
+    cal = calendar_columns(F.col("ordered_at"))
+    codes = context_codes(cal["hour"], cal["weekday"], cal["meal_time"], cal["season"],
+                          cal["festival"], cal["is_weekend"], cal["is_peak_hour"])
+    return orders.select(
         "order_id",
         codes["meal_time_enc"].alias("meal_time_enc"), codes["season_enc"].alias("season_enc"),
         lookup("weather", config.WEATHER_CODES, config.WEATHER_DEFAULT).cast("int").alias("weather_enc"),
@@ -49,17 +48,20 @@ def context_features(orders: DataFrame) -> DataFrame:
     )
 
 
-def ordinal_encode(users: DataFrame) -> DataFrame:
-    """Fixed integer codes of each user's segment, budget, zone, meal pattern and city tier."""
-    return users.select(
-        "user_id",
+def user_codes() -> list[F.Column]:
+    """Fixed integer codes of a user's segment, budget, zone, meal pattern and city tier."""
+    return [
         lookup("user_segment", config.SEGMENT_CODES, config.SEGMENT_DEFAULT).cast("int").alias("segment_enc"),
         lookup("budget_tier", config.BUDGET_CODES, config.BUDGET_DEFAULT).cast("int").alias("budget_enc"),
         lookup("zone_type", config.ZONE_CODES, config.ZONE_DEFAULT).cast("int").alias("zone_enc"),
         lookup("meal_time_pattern", config.MEAL_PATTERN_CODES, config.MEAL_PATTERN_DEFAULT).cast("int")
         .alias("meal_pattern_enc"),
         F.coalesce(tier_code(F.col("city")), F.lit(0)).cast("int").alias("city_tier_enc"),
-    )
+    ]
+
+
+def ordinal_encode(users: DataFrame) -> DataFrame:
+    return users.select("user_id", *user_codes())
 
 
 def label_encode(values: DataFrame, column: str, null_as: str = "Other") -> DataFrame:
@@ -88,14 +90,16 @@ def cold_start_flags(users: DataFrame, restaurants: DataFrame) -> DataFrame:
     return u.unionByName(r)
 
 
-def position_bias(impressions: DataFrame) -> DataFrame:
-    """1 / ln(1 + position), null position as 5; label = item_added as 0/1."""
+def position_columns() -> list[F.Column]:
+    """``position_bias`` = 1 / ln(1 + position), null position as 5; ``label`` = item_added as 0/1."""
     pos = F.coalesce(F.col("recommendation_position"), F.lit(5)).cast("double")
-    return impressions.select(
-        "interaction_id",
-        F.try_divide(F.lit(1.0), F.log1p(pos)).alias("position_bias"),
-        F.coalesce(F.col("item_added").cast("int"), F.lit(0)).alias("label"),
-    )
+    return [F.try_divide(F.lit(1.0), F.log1p(pos)).alias("position_bias"),
+            F.coalesce(F.col("item_added").cast("int"), F.lit(0)).alias("label")]
+
+
+def position_bias(impressions: DataFrame) -> DataFrame:
+    """How much an impression's position explains of its label."""
+    return impressions.select("interaction_id", *position_columns())
 
 
 def temporal_split(orders: DataFrame, val_frac: float = 0.8, test_frac: float = 0.9) -> DataFrame:
@@ -169,13 +173,11 @@ def user_features(users: DataFrame, stats: DataFrame, mix: DataFrame) -> DataFra
     Users without orders take the profile's mean value and offer ratio, weekend
     .28, peak .35 and zeros elsewhere.
     """
-    enc = ordinal_encode(users)
     rates = mix.groupBy("user_id").pivot("category", config.CATEGORIES).agg(F.first("rate"))
     rates = rates.select("user_id", *[F.col(c).alias(f"user_cat_{c}_rate") for c in config.CATEGORIES])
-    u = users.join(enc, "user_id").join(stats, "user_id", "left").join(rates, "user_id", "left")
+    u = users.join(stats, "user_id", "left").join(rates, "user_id", "left")
     return u.select(
-        "user_id", "user_segment", "budget_tier", "city", "zone_type",
-        "segment_enc", "budget_enc", "zone_enc", "meal_pattern_enc", "city_tier_enc",
+        "user_id", "user_segment", "budget_tier", "city", "zone_type", *user_codes(),
         F.log1p(F.col("total_orders").cast("double")).alias("user_log_orders"),
         F.coalesce((F.col("total_orders") <= 2).cast("int"), F.lit(0)).alias("is_cold_start"),
         F.coalesce(F.col("total_orders").between(3, 10).cast("int"), F.lit(0)).alias("is_sparse_user"),
@@ -235,9 +237,9 @@ def restaurant_features(restaurants: DataFrame, orders: DataFrame, rollup: DataF
     return r.select(*cols, *extra)
 
 
-def item_features(menu: DataFrame, seq_lines: DataFrame) -> DataFrame:
+def item_features(menu: DataFrame, seq_lines: DataFrame, extra: list[str | F.Column] = ()) -> DataFrame:
     """Per menu item: line volume and log, add-on count and ratio, log price,
-    normalised rating, popularity, category and availability codes."""
+    normalised rating, popularity, category and availability codes, then ``extra`` menu columns."""
     agg = seq_lines.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("sequence_in_cart") > 1).alias("_a"),
     )
@@ -255,6 +257,7 @@ def item_features(menu: DataFrame, seq_lines: DataFrame) -> DataFrame:
         lookup("category", config.CATEGORY_CODES, config.CATEGORY_DEFAULT).cast("int").alias("category_enc"),
         lookup("availability", config.AVAILABILITY_CODES, config.AVAILABILITY_DEFAULT).cast("int")
         .alias("avail_enc"),
+        *extra,
     )
 
 

@@ -56,13 +56,9 @@ class FeatureInputs:
                                             self.cuisine_codes())
 
     def item_features(self) -> DataFrame:
-        items = features.item_features(self.t.menu_items, self.seq_lines())
-        flags = self.t.menu_items.select(
-            "item_id", "category", "price", "restaurant_id",
-            *[F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c)
-              for c in ["is_bestseller", "is_veg", "is_new_item", "is_spicy"]],
-        )
-        return items.join(flags, "item_id")
+        flags = [F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c)
+                 for c in ["is_bestseller", "is_veg", "is_new_item", "is_spicy"]]
+        return features.item_features(self.t.menu_items, self.seq_lines(), ["category", "price", "restaurant_id", *flags])
 
 
 def cart_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +164,7 @@ def cooccurrence_complements(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_cart_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
     f = FeatureInputs(spark, data_dir)
     edges = ServingInputs(spark, data_dir).edges()
-    return complements.item_cart_interaction(f.t.clean_impressions(), f.seq_lines(), edges, f.t.menu_items)
+    return complements.item_cart_interaction(f.t.clean_impressions(), f.seq_lines(), edges, f.t.menu_items).drop("order_id")
 
 
 def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,16 +53,17 @@ def probability() -> F.Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def fit_ranker(name: str, train: DataFrame, features: list[str]) -> PipelineModel:
+def fit_ranker(name: str, train: DataFrame, features: list[str], scale_on: DataFrame | None = None) -> PipelineModel:
     """Fit one ranker pipeline (scaler where needed, assembler, estimator) on ``train``.
 
     ``train`` holds the feature columns and a 0/1 ``label``.  The scaler is
-    fitted with one aggregate over the training rows (54 numbers come back).
+    fitted with one aggregate over ``scale_on``, or else the training rows
+    (54 numbers come back).
     """
     z = [f"z__{c}" for c in features]
     train = train.withColumn("label", F.col("label").cast("double"))
     if name in ("logistic", "neural"):
-        scaler = scaler_stage(fit_scaler(train, features).collect(), features)
+        scaler = scaler_stage(fit_scaler(scale_on or train, features).collect(), features)
     if name == "logistic":
         n = train.count()
         est = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (LOGISTIC_C * n),
@@ -93,11 +94,10 @@ class Rankers:
     def model_path(self, name: str) -> str:
         return os.path.join(self.ts.out_dir, "models", name)
 
-    def _fit(self, name: str) -> PipelineModel:
+    def fit(self, name: str) -> PipelineModel:
         train = self.ts.split("train")
-        if name == "neural":
-            train = self.balanced_rows().join(train, ["interaction_id", "label"])
-        return fit_ranker(name, train, self.features)
+        rows = self.balanced_rows().join(train, ["interaction_id", "label"]) if name == "neural" else train
+        return fit_ranker(name, rows, self.features, scale_on=train)
 
     def model(self, name: str) -> PipelineModel:
         """The fitted ranker, saved with its scaler and feature list; loaded when present."""
@@ -108,7 +108,7 @@ class Rankers:
         if exists(self.spark, done) and not self.refit:
             m = PipelineModel.load(path)
         else:
-            m = self._fit(name)
+            m = self.fit(name)
             m.write().overwrite().save(path)
             val = m.transform(self.ts.split("validation")).select("interaction_id", "label",
                                                                   probability().alias("score"))
@@ -125,15 +125,19 @@ class Rankers:
     def balanced_rows(self) -> DataFrame:
         """n = min(15000, positives, negatives) train rows of each label, in hash order.
 
-        Each label's sample is an ordered limit (a distributed top-n: each task
-        keeps n rows), so no task ever holds a whole class.
+        Counts per range of hashes tell how far the sample reaches, so that little
+        more than the sample itself is sorted, whatever the size of a class.
         """
-        train = self.ts.split("train").select("interaction_id", "label")
-        counts = train.agg(F.sum("label").alias("p"), F.count(F.lit(1)).alias("t")).first()
-        pos, neg = int(counts["p"] or 0), int(counts["t"] - (counts["p"] or 0))
-        n = min(BALANCED_CAP, pos, neg)
-        h = portable_hash_order("interaction_id")
-        parts = [train.filter(F.col("label") == lab).orderBy(h, "interaction_id").limit(n) for lab in (1, 0)]
+        train = self.ts.split("train").select("interaction_id", "label", portable_hash_order("interaction_id").alias("h"))
+        slot = F.shiftright("h", 16)
+        counts = train.groupBy("label", slot.alias("slot")).agg(F.count(F.lit(1)).alias("n"))
+        sizes = {r["label"]: r["n"] for r in counts.groupBy("label").agg(F.sum("n").alias("n")).collect()}
+        n = min(BALANCED_CAP, sizes.get(1, 0), sizes.get(0, 0))
+        before = F.sum("n").over(Window.partitionBy("label").orderBy("slot")) - F.col("n")
+        reach = {r["label"]: r["slot"] for r in counts.withColumn("before", before).where(F.col("before") < n)
+                 .groupBy("label").agg(F.max("slot").alias("slot")).collect()}
+        parts = [train.where((F.col("label") == label) & (slot <= reach.get(label, -1)))
+                 .orderBy("h", "interaction_id").limit(n).drop("h") for label in (1, 0)]
         return parts[0].unionByName(parts[1])
 
 
@@ -251,12 +255,13 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit (or load) the boosted-tree ranker, reload it from disk in a new session,
-    and score the test split with both."""
+    """Fit the boosted-tree ranker, save it, load it in a new session, and score the
+    test split with both."""
     r = Rankers(spark, data_dir)
-    fitted = r.model("gbt")
+    fitted, path = r.fit("gbt"), r.model_path("roundtrip")
+    fitted.write().overwrite().save(path)
     fresh = spark.newSession()
-    loaded = PipelineModel.load(r.model_path("gbt"))
+    loaded = PipelineModel.read().session(fresh).load(path)
     test = r.ts.split("test")
     before = fitted.transform(test).select("interaction_id", probability().alias("score_before"))
     test2 = fresh.read.parquet(r.ts.splits_path).filter(F.col("split") == "test")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwise import config
-from cartwise.functions.calendar import context_codes, is_peak_hour, meal_time, parse_local_time
+from cartwise.functions.calendar import context_codes, festival, is_peak_hour, meal_time, parse_local_time, season
 from cartwise.functions.columns import city_tier, lookup, round_to
 from cartwise.functions.sizing import broadcast_if_small
 from cartwise.operators import candidates as cand
@@ -291,24 +291,30 @@ def recommend_responses(spark: SparkSession, data_dir: str, out_dir: str | None
     return publish(responses, base, order=(), fmt="json")
 
 
-def request_context_frame(valid: DataFrame) -> DataFrame:
-    """Serving-time context features of each request (season, weather and festival fixed)."""
+def request_context_frame(valid: DataFrame, with_season: bool = False) -> DataFrame:
+    """Serving-time context features of each request.
+
+    Weather is fixed; so are season and festival, unless ``with_season`` derives
+    them from the request's time, as trained models expect.
+    """
     parsed = parse_local_time(F.col("ctx_timestamp"))
     ts = F.coalesce(parsed, F.col("received_at"))
     base = valid.select("request_id", ts.alias("_ts"), parsed.isNull().alias("used_fallback_time"),
                         F.coalesce("ctx_city", F.lit("Mumbai")).alias("_city"))
     hour = F.hour("_ts")
     wd = F.weekday("_ts")
-    codes = context_codes(hour, wd, meal_time(hour), F.lit("winter"), F.lit("none"), wd >= 5,
+    codes = context_codes(hour, wd, meal_time(hour), season("_ts"), festival("_ts"), wd >= 5,
                           is_peak_hour(hour))
+    season_code, is_festival = ((codes["season_enc"], codes["is_festival"]) if with_season
+                                else (F.lit(config.SEASON_DEFAULT), F.lit(0)))
     return base.select(
         "request_id", hour.cast("int").alias("hour"), wd.cast("int").alias("weekday"),
         codes["meal_time_enc"].alias("meal_time_enc"), codes["is_peak_hour"].alias("is_peak_hour"),
         codes["is_weekend"].alias("is_weekend"),
         codes["hour_sin"].alias("hour_sin"), codes["hour_cos"].alias("hour_cos"),
         codes["dow_sin"].alias("dow_sin"), codes["dow_cos"].alias("dow_cos"),
-        F.lit(config.SEASON_DEFAULT).alias("season_enc"), F.lit(config.WEATHER_DEFAULT).alias("weather_enc"),
-        F.lit(0).alias("is_festival"),
+        season_code.alias("season_enc"), F.lit(config.WEATHER_DEFAULT).alias("weather_enc"),
+        is_festival.alias("is_festival"),
         F.when(F.col("_city").isin(config.METRO_CITIES), 2).otherwise(1).alias("city_tier_enc"),
         "used_fallback_time",
     )

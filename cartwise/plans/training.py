@@ -27,7 +27,7 @@ SPLITS = ["train", "validation", "test"]
 
 
 # Bumped whenever derived-table logic changes, so earlier outputs are never reused.
-WORKSPACE_VERSION = "2"
+WORKSPACE_VERSION = "3"
 
 
 def workspace(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -45,8 +45,8 @@ def build_master(f: FeatureInputs, spark: SparkSession) -> DataFrame:
     """One row per distinct impression with identity columns, label, split and the 54 features.
 
     Impressions whose order is missing or has no time get split ``excluded``.
-    Fact-to-fact joins (impressions, snapshots, interactions) are keyed by
-    order / interaction and shuffle; user, restaurant and item tables are
+    Fact-to-fact joins (impressions, snapshots, interactions) all hold the order
+    in their keys, so each fact is partitioned by order once; user, restaurant and item tables are
     dimension lookups that Spark broadcasts when their measured size allows.
     """
     t = f.t
@@ -57,8 +57,7 @@ def build_master(f: FeatureInputs, spark: SparkSession) -> DataFrame:
     ctx = features.context_features(t.food_orders).drop("city_tier_enc")
     edges = complements.complement_pairs(t.menu_items, complements.priors_table(spark))
     inter = complements.item_cart_interaction(imp, seq, edges, t.menu_items).select(
-        "interaction_id", "avg_complementarity")
-    pos = features.position_bias(imp)
+        "order_id", "interaction_id", "avg_complementarity")
 
     uf = f.user_features().select("user_id", *config.USER_FEATURES)
     rf = f.restaurant_features().select("restaurant_id", *config.RESTAURANT_FEATURES)
@@ -73,12 +72,11 @@ def build_master(f: FeatureInputs, spark: SparkSession) -> DataFrame:
         (F.col("cart_item_count") == 1).cast("int").alias("is_single_item_cart"),
     )
     m = (
-        imp.select(*ID_COLUMNS)
+        imp.select(*ID_COLUMNS, *features.position_columns())
         .join(split, "order_id", "left")
         .join(s, ["order_id", "snapshot_seq"], "left")
         .join(ctx, "order_id", "left")
-        .join(inter, "interaction_id", "left")
-        .join(pos, "interaction_id", "left")
+        .join(inter, ["order_id", "interaction_id"], "left")
         .join(uf, "user_id", "left")
         .join(rf, "restaurant_id", "left")
         .join(itf, "recommended_item_id", "left")
