@@ -7,10 +7,12 @@ cell is within the weight.  Every point falls on one register, which keeps its
 earliest time.  Two multisets agree on a register with probability equal to their
 weighted Jaccard similarity, whatever the weights are.
 
-Classes.  Registers are hashed in bands; texts that share a band are compared with
-three pivots of that band (smallest, largest and a hash-chosen id), exactly, on
-the whole multisets.  Texts linked this way form classes.  No group is expanded
-into pairs: a band of n texts gives at most 3n comparisons.
+Classes.  Registers are hashed in bands.  In every band the most central text, the one
+with most company in its bands, is compared with the others, exactly, on the whole
+multisets; texts linked this way form classes.  Where a band still holds several
+classes, its next texts are compared with the members of other classes, until every two
+texts that share a band are in one class or were compared.  An original with many copies
+takes one comparison per copy; only texts that stay apart are compared in pairs.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cartwise.llm.common import broadcast_counted, mix, saved, text_blocks, word_hashes
 from cartwise.llm.graph import connected_components
@@ -31,6 +34,10 @@ BANDS = 25
 BAND_REGISTERS = 5
 # Rows of ids that may be broadcast to filter the texts to compare.
 MAX_BROADCAST_IDS = 1_000_000
+# Each round compares so many times more texts of a band with the rest than the one before.
+MORE_PIVOTS = 4
+# Comparisons of one text that one task gathers, about.
+BLOCK_PAIRS = 4_096
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 # Multipliers that make a shingle's hash depend on word order.
@@ -137,6 +144,68 @@ def multisets(docs: DataFrame, size: int, text_col: str = "text") -> DataFrame:
     return docs.mapInArrow(spell, schema)
 
 
+def _blocks(rows: Column) -> Column:
+    return F.ceil(rows / BLOCK_PAIRS)
+
+
+def _pivot_pairs(member: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Each pivot ``a`` with the later texts ``b`` of its bands that are in other classes."""
+    dealt = pivots.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), _blocks(F.col("n")) - 1))).drop("n")
+    return (member.withColumn("block", F.pmod(F.xxhash64("id"), _blocks(F.col("n")))).join(dealt, ["band", "block"])
+            .where("class <> a_class and (company < a_company or company = a_company and id > a)")
+            .select("a", "a_company", F.col("id").alias("b")).distinct())
+
+
+def _similar(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose bags reach the threshold; the bag of a text with many pairs goes to several tasks."""
+    copies = (pairs.select("a", "a_company").distinct()
+              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), _blocks(F.col("a_company")) - 1)))
+              .join(bags.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a").drop("a_company"))
+    both = F.size(F.array_intersect("bag_a", "bag_b"))
+    return (pairs.withColumn("block", F.pmod(F.xxhash64("b"), _blocks(F.col("a_company"))))
+            .join(bags.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b")
+            .join(copies, ["a", "block"])
+            .where(both >= threshold * (F.size("bag_a") + F.size("bag_b") - both)).select("a", "b"))
+
+
+def _linked_classes(docs: DataFrame, texts: DataFrame, threshold: float, size: int) -> DataFrame:
+    """``id`` and ``component`` of the texts linked to others, given the ``bands`` of each text."""
+    member = texts.select("id", F.explode("bands").alias("band"))
+    shared = member.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    member = saved(member.join(shared, "band").withColumn("company", F.sum("n").over(Window.partitionBy("id")))
+                   .withColumn("class", F.col("id")))
+    compared = saved(member.select("id").distinct())
+    bags = saved(multisets(docs.join(broadcast_counted(compared, MAX_BROADCAST_IDS), "id", "left_semi")
+                           .dropDuplicates(["id"]), size))
+
+    links, earlier, some, done = None, None, 1, 0
+    while True:
+        first = Window.partitionBy("band").orderBy(F.desc("company"), "id")
+        pivots = saved(member.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= some)
+                       .select("band", "n", F.col("id").alias("a"), F.col("class").alias("a_class"),
+                               F.col("company").alias("a_company")))
+        pairs = _pivot_pairs(member, pivots)
+        if earlier is not None:
+            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+        pairs = saved(pairs)
+        found = _similar(pairs, bags, threshold)
+        classes = saved(connected_components(found if links is None else links.union(found)))
+        links = classes.select(F.col("component").alias("a"), F.col("id").alias("b"))
+        earlier = pairs.select("a", "b") if earlier is None else earlier.union(pairs.select("a", "b"))
+
+        # A band is settled once all its texts but one were pivots, or the others are in one class.
+        done += some
+        rest = saved(member.where(F.col("n") > done + 1).drop("class")
+                     .join(pivots.where(F.col("n") > done + 1).select("band", F.col("a").alias("id")), ["band", "id"], "left_anti")
+                     .join(classes.withColumnRenamed("component", "class"), "id", "left")
+                     .withColumn("class", F.coalesce("class", "id")))
+        mixed = rest.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        member = saved(rest.join(mixed.select("band"), "band", "left_semi"))
+        if member.isEmpty():
+            return classes
+        some *= MORE_PIVOTS
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, size: int = SHINGLE_WORDS,
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of every row: ``class_id`` is the smallest id of its class.
@@ -153,26 +222,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, size:
     texts = signed.groupBy("text_key").agg(F.min("id").alias("id"), F.min("bands").alias("bands"))
     texts = saved(texts)
 
-    member = texts.select("id", F.explode("bands").alias("band"))
-    order = F.struct(F.xxhash64("id"), "id")
-    pivots = (member.groupBy("band")
-              .agg(F.count("*").alias("n"), F.array(F.min("id"), F.max("id"), F.min(order)["id"]).alias("pivots"))
-              .where("n > 1").select("band", "pivots"))
-    pairs = (member.join(pivots, "band").select("id", F.explode("pivots").alias("pivot"))
-             .where("id <> pivot")
-             .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
-    pairs = saved(pairs)
-
-    compared = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    bags = multisets(usable.select("id", "text").join(broadcast_counted(compared, MAX_BROADCAST_IDS), "id", "left_semi")
-                     .dropDuplicates(["id"]), size)
-    bags = saved(bags)
-    both = F.size(F.array_intersect("bag_a", "bag_b"))
-    links = (pairs.join(bags.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a")
-             .join(bags.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b")
-             .where(both >= threshold * (F.size("bag_a") + F.size("bag_b") - both)).select("a", "b"))
-
-    classes = connected_components(links)
+    classes = _linked_classes(usable.select("id", "text"), texts.select("id", "bands"), threshold, size)
     of_text = (texts.select("text_key", F.col("id").alias("text_id"))
                .join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
                .select("text_key", F.coalesce("component", "text_id").alias("class_id")))
