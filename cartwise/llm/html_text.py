@@ -29,6 +29,8 @@ UNSEEN = set("head title script style noscript template svg math iframe object s
 INLINE = set("a abbr acronym b bdi bdo big br cite code data dfn em font i img ins kbd label mark meta link nobr q s samp "
              "small span strike strong sub sup time tt u var wbr input".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that can stand in a head; anything else ends a head whose closing tag is left out.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # An opening tag of the first kind ends an open element of the second kind.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
         "tr": {"tr", "td", "th"}, "option": {"option"}}
@@ -57,7 +59,13 @@ class BlockParser(HTMLParser):
             self.unseen -= tag in UNSEEN
         del self.open[at:]
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.pop(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag not in INLINE:
             self.flush()
             if tag in ENDS and self.open:
@@ -86,6 +94,8 @@ class BlockParser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.unseen:
             self.text.append(data)
             self.linked += len(data) if self.links else 0
