@@ -9,6 +9,10 @@ A group sorts its strings by suffix order cut at ``length`` bytes.  The longest
 factor of a string reaches ``length`` exactly if a smaller document stands beside it in
 this order, among the strings that share all ``length`` bytes.  Such strings are later
 copies; the first copy stays.
+
+A minimiser with more text than one group should hold, as of a licence line in every third
+document, has no group.  Its equal stretches are first reduced to one with their smallest
+document, and the strings of what is left are compared as rows.
 """
 
 from __future__ import annotations
@@ -29,6 +33,9 @@ GRAM = 16
 # Text that one group holds, about; stretches overlap and take about four times the corpus.
 GROUP_BYTES = 2 << 20
 MAX_BROADCAST_DOCUMENTS = 1_000_000
+MAX_BROADCAST_STRINGS = 100_000
+# One document in so many is read to find frequent minimisers.
+SAMPLED = 32
 
 
 def gram_hashes(data: np.ndarray, gram: int = GRAM) -> np.ndarray:
@@ -131,16 +138,66 @@ def later_copies(data: np.ndarray, size: np.ndarray, document: np.ndarray, lengt
     return out
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+def frequent_minimisers(texts: DataFrame, length: int, group_bytes: int, sampled: int = SAMPLED) -> np.ndarray:
+    """Sorted minimisers whose stretches hold more than about ``group_bytes``, judged by one document in ``sampled``."""
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, ends in text_blocks(batches, "text"):
+            _, count, lowest = stretches(data, ends, length)
+            yield pa.RecordBatch.from_arrays([pa.array(lowest.view(np.int64)), pa.array(count + length - 1)],
+                                             names=["minimiser", "size"])
+
+    found = (texts.where(F.pmod(F.xxhash64("id"), F.lit(sampled)) == 0).mapInArrow(weigh, "minimiser long, size long")
+             .groupBy("minimiser").agg(F.sum("size").alias("size")).where(F.col("size") * sampled > group_bytes))
+    return np.sort(np.array([r.minimiser for r in found.select("minimiser").collect()], np.int64).view(np.uint64))
+
+
+def frequent_spans(texts: DataFrame, frequent: np.ndarray, length: int) -> DataFrame:
+    """The spans of ``repeated_spans`` that lie in stretches of the ``frequent`` minimisers."""
+    chosen = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, data, ends in text_blocks(batches, "text"):
+            first, count, lowest = stretches(data, ends, length)
+            some = np.isin(lowest, chosen.value)
+            first, size = first[some], count[some] + length - 1
+            text = np.searchsorted(ends, first, "right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.array(block.column(0))[text]), pa.array(first - ends[text]),
+                 pa.array([data[i:i + n].tobytes() for i, n in zip(first, size)], pa.binary())], names=["id", "start", "body"])
+
+    held = saved(texts.mapInArrow(pick, "id long, start long, body binary").withColumn("digest", F.sha2("body", 256)))
+    distinct = saved(held.groupBy("digest", "body").agg(F.min("id").alias("first"), F.max("id").alias("last")))
+    copied = saved(distinct.where("first < last").select("digest", "first"))
+    whole = (held.join(broadcast_counted(copied, MAX_BROADCAST_STRINGS), "digest").where("id > first")
+             .select("id", "start", (F.col("start") + F.octet_length("body")).alias("end")))
+
+    # In its first document, a stretch may still have strings of other stretches in smaller documents.
+    strings = (distinct.select("digest", "first", "body", F.explode(F.sequence(F.lit(1), F.octet_length("body") - length + 1)).alias("at"))
+               .select("digest", "first", "at", F.substring("body", F.col("at"), F.lit(length)).alias("string")))
+    owners = saved(strings.groupBy("string").agg(F.min("first").alias("owner"), F.max("first").alias("last"))
+                   .where("owner < last").drop("last"))
+    later = (strings.join(broadcast_counted(owners, MAX_BROADCAST_STRINGS), "string").where("first > owner")
+             .select("digest", F.col("first").alias("id"), "at"))
+    parts = (held.select("id", "start", "digest").join(later, ["digest", "id"])
+             .select("id", (F.col("start") + F.col("at") - 1).alias("start"), (F.col("start") + F.col("at") - 1 + length).alias("end")))
+    return whole.union(parts)
+
+
+def repeated_spans(texts: DataFrame, length: int = LENGTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """From ``id`` (long) and ``text`` to ``id``, ``start`` and ``end`` of bytes covered by later
     copies; spans of one document may overlap."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(256, 4 * total // GROUP_BYTES)
+    groups = max(256, 4 * total // group_bytes)
+    frequent = frequent_minimisers(texts, length, group_bytes)
+    apart = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
         for block, data, ends in text_blocks(batches, "text"):
             first, count, lowest = stretches(data, ends, length)
+            if len(apart.value):
+                grouped = ~np.isin(lowest, apart.value)
+                first, count, lowest = first[grouped], count[grouped], lowest[grouped]
             if not len(first):
                 continue
             group = (lowest % np.uint64(groups)).astype(np.int32)
@@ -179,8 +236,9 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         start = offset[stretch] + first - heads[stretch]
         return pa.table({"id": document[stretch], "start": start, "end": start + runs + length - 1})
 
-    return (texts.mapInArrow(file, "group int, stretches binary")
-            .groupBy("group").applyInArrow(match, "id long, start long, end long"))
+    spans = (texts.mapInArrow(file, "group int, stretches binary")
+             .groupBy("group").applyInArrow(match, "id long, start long, end long"))
+    return spans.union(frequent_spans(texts, frequent, length)) if len(frequent) else spans
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
