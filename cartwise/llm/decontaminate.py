@@ -59,10 +59,12 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW_WO
     the item and holds at least one window of ``window`` words (all words of a shorter item).
     ``near``: ``NEAR_SHARE`` of the looked-up terms stand within ``NEAR_WORDS`` of their places.
 
-    Null or empty texts have no words and match nothing; neither do rows with a null id.
-    Repeated items are matched once.
+    Null or empty texts have no words and match nothing; neither do documents with a null id.
+    Each text of ``items`` is matched once, for all its ids; ids may repeat or be null.
     """
-    items = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("item is not null")
+    # Texts are told apart by their hash, as different ones may have one id.
+    items = items.select(F.xxhash64(item_text_col).alias("item"), F.col(item_text_col).alias("text"), F.col(item_col).alias("name"))
+    names = saved(items.select("item", "name").distinct())
     terms = saved(_terms(items, "text").distinct())
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     tokens = (texts.select("id", F.posexplode(words(F.lower("text"))).alias("at", "word"))
@@ -82,7 +84,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW_WO
 
     exact = _exact(texts, saved(places), terms, window)
     near = _near(aligned, lookups)
-    return exact.union(near).withColumnRenamed("id", id_col)
+    return (exact.union(near).join(broadcast_counted(names, MAX_BROADCAST_TERMS), "item")
+            .select(F.col("id").alias(id_col), F.col("name").alias("item"), "kind", "start", "length"))
 
 
 def _exact(texts: DataFrame, places: DataFrame, terms: DataFrame, window: int) -> DataFrame:
@@ -122,7 +125,8 @@ def _near(aligned: DataFrame, lookups: DataFrame) -> DataFrame:
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id",
                   text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: ``n_words``, ``n_hit`` (words inside exact matches), ``items``
-    (sorted array of the matched items) and ``near_items``, items with proximity matches only."""
+    (sorted array of the matched items) and ``near_items``, items with proximity matches only.
+    Items with a null id count in ``n_hit`` and have no entry in the arrays."""
     matches = saved(benchmark_matches(docs, items, window, id_col, text_col, item_col, item_text_col))
     exact = F.col("kind") == "exact"
     spans = F.array_sort(F.collect_set(F.when(exact, F.struct("start", (F.col("start") + F.col("length")).alias("end")))))
