@@ -5,10 +5,9 @@ document with a smaller id.  Every such string is filed under its minimiser, the
 smallest hash among its k-grams; equal strings have equal minimisers and so meet in
 one group.  Neighbouring strings with one minimiser travel as one stretch of text.
 
-A group sorts its strings by suffix order cut at ``length`` bytes.  The longest previous
-factor of a string reaches ``length`` exactly if a smaller document stands beside it in
-this order, among the strings that share all ``length`` bytes.  Such strings are later
-copies; the first copy stays.
+A group ranks its strings by suffix order cut at ``length`` bytes; equal strings have one
+rank.  Those that do not start in the smallest document of their rank are later copies;
+the first copy stays.
 
 A minimiser with more text than one group should hold, as of a licence line in every third
 document, has no group.  Its equal stretches are first reduced to one with their smallest
