@@ -1,18 +1,34 @@
 """Corpus jobs over a data folder: each takes (spark, data_dir) and returns a DataFrame.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
-(page_id, url, html) and ``benchmark`` (item_id, text) as Parquet.
+(page_id, url, html), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality) and
+``embeddings`` (vec_id, embedding, label) as Parquet.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import decontaminate, html_text, lang_id, near_dup, packing, quality, repeats, secret_scan, sharding, warc
+from cartwise.llm import (
+    decontaminate,
+    html_text,
+    lang_id,
+    lexical_search,
+    near_dup,
+    packing,
+    preference,
+    quality,
+    repeats,
+    secret_scan,
+    sharding,
+    vector_codes,
+    warc,
+)
 from cartwise.session import checkpoint_dir
 
 SHARDS = 40
@@ -24,6 +40,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _held_out(id_col: str = "doc_id") -> Column:
+    """Whether a document is kept out of training: a fixed quarter, by the CRC-32 of its id."""
+    return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(4)) == 2
+
+
 def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every document to one of 40 shards by its id, with the shard it would have among 41."""
     docs = _table(spark, data_dir, "documents")
@@ -34,9 +55,8 @@ def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the labelled documents that are not held out."""
     docs = _table(spark, data_dir, "documents")
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
-    prototypes = lang_id.fit_prototypes(docs.where(~held_out))
-    return lang_id.identify_language(docs, prototypes).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    prototypes = lang_id.fit_prototypes(docs.where(~_held_out()))
+    return lang_id.identify_language(docs, prototypes).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +134,25 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels of documents that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    model = preference.fit_preferences(docs, _table(spark, data_dir, "labels").where(~_held_out()), "quality")
+    return preference.score_quality(docs, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", F.col("good").cast("int").alias("predicted"))
+
+
+def rank_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding as 16 bytes, with its error and a digest of the codebooks."""
+    vectors = vector_codes.usable_vectors(_table(spark, data_dir, "embeddings"))
+    books = vector_codes.train_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    return (vector_codes.encode_vectors(vectors, books)
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
