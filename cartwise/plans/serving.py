@@ -29,12 +29,14 @@ class ServingInputs:
 
     def __init__(self, spark: SparkSession, data_dir: str, requests: DataFrame | None = None,
                  strict_diet: bool = False, strict_availability: bool = False,
-                 static_index: DataFrame | None = None):
+                 static_index: DataFrame | None = None, parsed: DataFrame | None = None):
+        """``requests`` replaces the folder's raw requests, ``parsed`` (see ``parse_requests``; read
+        many times, so stored) parsed ones; ``static_index`` is a stored ``index_items`` table."""
         self.spark = spark
         self._static_index = static_index
         self.tables = RawTables(spark, data_dir)
         self._requests = requests
-        self._parsed = None
+        self._parsed = parsed
         self.strict_diet = strict_diet
         self.strict_availability = strict_availability
 
@@ -405,7 +407,7 @@ def rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statements over the raw tables (views rec_requests, menu_items, users)
 # stating what the serving jobs return, composed from shared common tables.
 
-SERVING_CTES = """
+REQUEST_CTES = """
 req AS (SELECT request_id, any_value(received_at) AS received_at,
                CASE WHEN json_valid(any_value(body)) THEN any_value(body) END AS body
         FROM rec_requests GROUP BY request_id),
@@ -424,6 +426,10 @@ lines AS (SELECT request_id, position, CAST(json_extract(entry, '$.item_id') AS
                  CASE WHEN json_type(entry, '$.quantity') IN ('BIGINT', 'UBIGINT')
                       THEN CAST(json_extract(entry, '$.quantity') AS INTEGER) ELSE 1 END AS quantity
           FROM entries WHERE json_type(entry, '$.item_id') IN ('BIGINT', 'UBIGINT')),
+"""
+
+# From valid (request_id, user_id, restaurant_id) and lines (request_id, position, item_id) to reranked.
+RANKING_CTES = """
 state AS (SELECT v.request_id, CAST(count(l.item_id) AS INTEGER) AS cart_item_count,
                  coalesce(CAST(sum(CAST(m.price AS DECIMAL(18,2))) AS DOUBLE), 0.0) AS cart_value,
                  list_sort(list_distinct(list(m.category))) AS cart_categories
@@ -490,6 +496,8 @@ reranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY
              FROM ranked QUALIFY final_rank <= 10)
 """
 
+SERVING_CTES = REQUEST_CTES + RANKING_CTES
+
 REQUEST_PARSE_SQL = f"""
 WITH {SERVING_CTES}
 SELECT l.request_id, l.position, v.user_id, v.restaurant_id, l.item_id, l.quantity,

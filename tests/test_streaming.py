@@ -1,5 +1,6 @@
 """Streams equal their batch counterparts across a stop and restart, in order of arrival and in reverse."""
 
+import json
 import os
 import tempfile
 from collections import defaultdict
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwise.plans import serving
 from cartwise.sources.tables import TABLES
-from cartwise.streaming import jobs
+from cartwise.streaming import jobs, live_carts
 
 
 def staged_folder(spark, src, split_table, parts):
@@ -111,3 +112,41 @@ def test_stream_cart_state_equals_brute_force_across_restart(spark, sf001, first
     assert updates and all(sorted(sizes) == list(range(1, len(sizes) + 1)) for sizes in updates.values())
     for k in want:
         assert got[k][:2] == want[k][:2] and abs(got[k][2] - want[k][2]) < 1e-9 and got[k][3] == want[k][3], k
+
+
+def cart_prefixes(events):
+    """(cart, size, user, restaurant, items) for every line up to a cart's first gap, in plain Python."""
+    once, by_cart = {}, defaultdict(dict)
+    for e in sorted(events, key=lambda e: e.ingested_at):
+        once.setdefault(e.event_id, e)
+    for e in sorted(once.values(), key=lambda e: e.event_id):
+        by_cart[e.cart_id].setdefault(e.seq, e)
+    for cart, lines in by_cart.items():
+        items = []
+        while len(items) + 1 in lines:
+            e = lines[len(items) + 1]
+            items.append(e.item_id)
+            yield cart, len(items), e.user_id, e.restaurant_id, list(items)
+
+
+@pytest.mark.parametrize("first, second", [([1, 2], [3]), ([3], [2, 1])])
+def test_live_carts_get_the_lists_of_the_batch_job(spark, sf001, first, second):
+    d, staged, target = staged_folder(spark, sf001, "cart_events", 3)
+    out = tempfile.mkdtemp(prefix="slive-")
+    move_parts(staged, target, first)
+    live_carts.live_cart_recommend(spark, d, out_dir=out, max_files=1)
+    move_parts(staged, target, second)
+    got = live_carts.live_cart_recommend(spark, d, out_dir=out, max_files=1)
+    carts = list(cart_prefixes(spark.read.parquet(os.path.join(sf001, "cart_events.parquet")).collect()))
+    bodies = [(f"{cart}:{size}", json.dumps({"user_id": user, "restaurant_id": restaurant,
+                                             "cart_items": [{"item_id": i} for i in items]}))
+              for cart, size, user, restaurant, items in carts]
+    requests = spark.createDataFrame(bodies, "request_id string, body string").withColumn(
+        "received_at", F.lit("2026-01-01 12:00:00").cast("timestamp_ntz"))
+    s = serving.ServingInputs(spark, sf001, requests=requests)
+    want = serving.recommend_frame(s, s.scored())
+    cols = [c for c in want.columns if c != "request_id"]
+    assert rows(got.withColumn("request_id", F.concat_ws(":", "cart_id", "cart_size")), ["request_id", *cols]) == rows(
+        want, ["request_id", *cols])
+    owners = {(cart, size): (user, restaurant) for cart, size, user, restaurant, _ in carts}
+    assert all(owners[r.cart_id, r.cart_size] == (r.user_id, r.restaurant_id) for r in got.collect())
