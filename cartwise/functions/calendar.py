@@ -67,6 +67,13 @@ def festival(ts: str | Column) -> Column:
     return expr.otherwise("none")
 
 
+def wall_micros(ts: str | Column) -> Column:
+    """Microseconds of a wall-clock timestamp since 1970, whatever the session's time zone."""
+    t = col_of(ts)
+    seconds = F.unix_date(F.to_date(t)).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
 def calendar_columns(ts: str | Column) -> dict[str, Column]:
     """Derived calendar columns of a timestamp; all null when it is null."""
     t = col_of(ts)

@@ -39,6 +39,14 @@ def round_to(c: str | Column, digits: int) -> Column:
     return F.signum(x) * r / p
 
 
+def round_nearest(c: str | Column, digits: int) -> Column:
+    """Round a double to the nearest decimal by its exact binary value, as Python's ``round`` does.
+
+    410.165 is stored as a little more and gives 410.17; 410.16499999999996 gives 410.16.
+    """
+    return F.call_function("format_number", col_of(c).cast("double"), F.lit("0." + "0" * digits)).cast("double")
+
+
 def exact_mean(c: str | Column, scale: int = 2) -> Column:
     """Mean of a column of values with at most ``scale`` decimals, summed exactly.
 

@@ -25,7 +25,7 @@ from cartwise.functions.columns import city_tier, clamp, portable_hash_order
 from cartwise.operators import metrics
 from cartwise.plans.features import CART_SNAPSHOTS_SQL, ITEM_CART_INTERACTION_SQL
 from cartwise.plans.training import SPLIT_ROWS_SQL, TrainingSet, fit_scaler
-from cartwise.sources.storage import exists, write_text
+from cartwise.sources.storage import exists, read_text, write_text
 from cartwise.sources.tables import RawTables
 
 GBT_PARAMS = dict(maxIter=200, maxDepth=5, stepSize=0.08, subsamplingRate=0.8, minInstancesPerNode=20, seed=42)
@@ -109,15 +109,18 @@ class Rankers:
             m = PipelineModel.load(path)
         else:
             m = self.fit(name)
-            m.write().overwrite().save(path)
-            val = m.transform(self.ts.split("validation")).select("interaction_id", "label",
-                                                                  probability().alias("score"))
-            auc = metrics.auc_ap(val).select("auc").first()["auc"]  # one number
-            write_text(self.spark, done, json.dumps({"features": self.features, "label": config.LABEL,
-                                                     "validation_auc": auc}))
+            self.save(m, path)
         self._models[name] = m
         return m
 
+    def save(self, model: PipelineModel, path: str) -> None:
+        """Save a ranker with its scaler, and beside it the feature list and its AUC on the validation split."""
+        model.write().overwrite().save(path)
+        val = model.transform(self.ts.split("validation")).select("interaction_id", "label", probability().alias("score"))
+        auc = metrics.auc_ap(val).select("auc").first()["auc"]  # one number
+        write_text(self.spark, os.path.join(path, "features.json"), json.dumps(
+            {"features": self.features, "label": config.LABEL, "validation_auc": auc}))
+
     def score(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` with the model's P(label = 1) as ``probability``."""
         return self.model(name).transform(rows).select(*rows.columns, probability().alias("probability"))
@@ -255,16 +258,17 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the boosted-tree ranker, save it, load it in a new session, and score the
-    test split with both."""
+    """Fit the boosted-tree ranker, save it with its feature list, load both in a new session, and score
+    the test split with the fitted and the loaded one."""
     r = Rankers(spark, data_dir)
     fitted, path = r.fit("gbt"), r.model_path("roundtrip")
-    fitted.write().overwrite().save(path)
+    r.save(fitted, path)
     fresh = spark.newSession()
     loaded = PipelineModel.read().session(fresh).load(path)
     test = r.ts.split("test")
     before = fitted.transform(test).select("interaction_id", probability().alias("score_before"))
-    test2 = fresh.read.parquet(r.ts.splits_path).filter(F.col("split") == "test")
+    columns = json.loads(read_text(fresh, os.path.join(path, "features.json")))["features"]
+    test2 = fresh.read.parquet(r.ts.splits_path).filter(F.col("split") == "test").select("interaction_id", *columns)
     after = loaded.transform(test2).select("interaction_id", probability().alias("score_after"))
     return before.join(after, "interaction_id")
 

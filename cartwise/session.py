@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing and
 # skew-join splitting for hot restaurants), wall-clock UTC session time, and
@@ -59,6 +59,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return conf
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, its lineage cut."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int, target_bytes: int = 128 * 1024 * 1024) -> int:
     """Set ``spark.sql.shuffle.partitions`` from the input size (about three shuffle
     partitions per ``target_bytes`` of input, never below the cluster's default

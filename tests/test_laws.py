@@ -242,10 +242,8 @@ def test_segment_impact_golden(spark):
     got = {r.user_segment: r for r in business.segment_impact_frame(b).collect()}
     assert (got["new"].projected_aov, got["new"].aov_lift_pct, got["new"].projected_acceptance,
             got["new"].is_priority) == (280.79, 10.67, 0.2462, False)
-    # 377.33 + 110 * 0.2985 is 410.16499999999996 in binary, but times 100 it is
-    # exactly 41016.5, so rounding half away from zero after scaling gives 410.17
-    # (as SQL engines do); the published figure 410.16 rounds the binary value.
-    assert (got["regular"].projected_aov, got["regular"].projected_acceptance) == (410.17, 0.2985)
+    # 377.33 + 110 * 0.2985 is 410.16499999999996 as a double, just below the middle.
+    assert (got["regular"].projected_aov, got["regular"].projected_acceptance) == (410.16, 0.2985)
     assert (got["power"].projected_aov, got["power"].aov_lift_pct, got["power"].projected_acceptance,
             got["power"].is_priority) == (576.25, 8.26, 0.3997, True)
 
