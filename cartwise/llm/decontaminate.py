@@ -67,8 +67,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW_WO
     names = saved(items.select("item", "name").distinct())
     terms = saved(_terms(items, "text").distinct())
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    tokens = (texts.select("id", F.posexplode(words(F.lower("text"))).alias("at", "word"))
-              .select("id", "at", F.xxhash64("word").alias("term")))
+    # Words are folded one by one, as the items' are: some letters have another lower case at the end of a word.
+    tokens = (texts.select("id", F.posexplode(words(F.col("text"))).alias("at", "word"))
+              .select("id", "at", F.xxhash64(F.lower("word")).alias("term")))
 
     vocabulary = saved(terms.select("term").distinct())
     frequency = saved(tokens.join(broadcast_counted(vocabulary, MAX_BROADCAST_TERMS), "term").groupBy("term").count())
