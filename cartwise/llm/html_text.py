@@ -25,9 +25,15 @@ from cartwise.llm.lstm import SequenceLabeller, pad
 PATH_FEATURES, WORD_FEATURES = 256, 32
 FEATURES = PATH_FEATURES + WORD_FEATURES + 3
 
-UNSEEN = set("head title script style noscript template svg math iframe object select option textarea button".split())
+UNSEEN = set("head title script style noscript template svg annotation iframe object select option textarea button".split())
+# Formulas are part of a sentence.
+FORMULA = set("math mi mo mn ms mtext mspace mrow mfrac msqrt mroot msub msup msubsup munder mover munderover mmultiscripts "
+              "mtable mtr mtd mstyle mpadded mphantom menclose semantics annotation".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data dfn em font i img ins kbd label mark meta link nobr q s samp "
-             "small span strike strong sub sup time tt u var wbr input".split())
+             "small span strike strong sub sup svg time tt u var wbr input".split()) | FORMULA
+# HTML elements that end an open drawing or formula.
+ENDS_DRAWING = set("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu "
+                   "meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that can stand in a head; anything else ends a head whose closing tag is left out.
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
@@ -63,10 +69,20 @@ class BlockParser(HTMLParser):
         if self.open and self.open[-1][0] == "head":
             self.pop(len(self.open) - 1)
 
+    def end_drawing(self) -> None:
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at][0] == "foreignobject":
+                break
+            if self.open[at][0] in ("svg", "math"):
+                self.pop(at)
+                break
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in IN_HEAD:
             self.end_head()
-        if tag not in INLINE:
+        if tag in ENDS_DRAWING:
+            self.end_drawing()
+        if tag not in INLINE and not self.unseen:
             self.flush()
             if tag in ENDS and self.open:
                 # The nearest block-level element decides; lists and tables in between keep theirs open.
@@ -84,13 +100,13 @@ class BlockParser(HTMLParser):
             self.unseen += tag in UNSEEN
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag not in INLINE and not self.unseen:
             self.flush()
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 self.pop(at)
                 break
-            if tag in INLINE and self.open[at][0] not in INLINE:
+            if tag in INLINE and tag != "svg" and self.open[at][0] not in INLINE:
                 break
 
     def handle_data(self, data: str) -> None:
@@ -104,6 +120,8 @@ class BlockParser(HTMLParser):
 def parse_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     parser = BlockParser()
     parser.feed(html)
+    if parser.rawdata.startswith("<!--"):
+        parser.rawdata = ""  # a comment without an end reaches to the end of the page
     parser.close()
     parser.flush()
     return parser.blocks
@@ -174,8 +192,14 @@ def _practice_page(rng: np.random.Generator, words: np.ndarray) -> tuple[list, n
 def fit_labeller(pages: DataFrame, html_col: str = "html", sample_pages: int = 200, practice_pages: int = 600,
                  seed: int = 0) -> SequenceLabeller:
     """Train on ``practice_pages`` page layouts filled with words of at most ``sample_pages`` pages,
-    the ones with the smallest hashes."""
-    sample = pages.select(html_col).where(F.length(html_col) < 100_000).orderBy(F.xxhash64(html_col)).limit(sample_pages)
+    the ones with the smallest hashes.
+
+    A hash that about twice as many pages stay below is worked out first, so tasks send few pages to the driver.
+    """
+    share = min(1.0, 2 * sample_pages / max(pages.count(), 1))
+    order = F.xxhash64(html_col)
+    sample = (pages.select(html_col).where((order <= int((share * 2 - 1) * (2 ** 63 - 1024))) & (F.length(html_col) < 100_000))
+              .orderBy(order).limit(sample_pages))
     words = sorted({w for (html,) in sample.collect() for _, text, _ in parse_blocks(html) for w in text.split()}) or ["word"]
     words, rng = np.array(words, object), np.random.default_rng(seed)
     practice = [_practice_page(rng, words) for _ in range(practice_pages)]
