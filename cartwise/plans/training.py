@@ -27,7 +27,7 @@ SPLITS = ["train", "validation", "test"]
 
 
 # Bumped whenever derived-table logic changes, so earlier outputs are never reused.
-WORKSPACE_VERSION = "3"
+WORKSPACE_VERSION = "4"
 
 
 def workspace(spark: SparkSession, data_dir: str, name: str) -> str:
