@@ -12,10 +12,26 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from cartwise.plans import business, evaluation, features, maintenance, models, scoring, semantic, serving, training
+from cartwise.plans import (
+    business,
+    evaluation,
+    features,
+    leak_free,
+    maintenance,
+    models,
+    monitoring,
+    new_restaurants,
+    scoring,
+    semantic,
+    serving,
+    towers,
+    training,
+)
 from cartwise.streaming import jobs as streaming
+from cartwise.streaming import live_carts
 
-MODULES = [serving, features, training, models, evaluation, business, semantic, scoring, maintenance, streaming]
+MODULES = [serving, features, training, leak_free, models, towers, evaluation, business, monitoring, new_restaurants, semantic,
+           scoring, maintenance, streaming, live_carts]
 
 
 def available_jobs() -> dict:
@@ -24,8 +40,10 @@ def available_jobs() -> dict:
         for name, fn in vars(mod).items():
             if not inspect.isfunction(fn) or fn.__module__ != mod.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            signature = inspect.signature(fn)
+            params = list(signature.parameters.values())
+            optional = all(p.default is not p.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "data_dir"] and optional and signature.return_annotation == "DataFrame":
                 jobs[name] = fn
     return jobs
 

@@ -53,7 +53,7 @@ def cart_requests(events: DataFrame) -> DataFrame:
 
 def cart_batch_writer(spark: SparkSession, data_dir: str, base: str):
     """foreachBatch body: answer the requests that the batch's events add or change."""
-    index = stored_index(spark, data_dir)
+    index = stored_index(ServingInputs(spark, data_dir))
     events_path = os.path.join(base, "events")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["cart_events"] if f.name in EVENT_COLUMNS)
 
