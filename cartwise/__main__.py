@@ -14,10 +14,12 @@ import inspect
 
 from cartwise.plans import (
     business,
+    demand,
     evaluation,
     features,
     leak_free,
     maintenance,
+    model_impact,
     models,
     monitoring,
     new_restaurants,
@@ -28,10 +30,10 @@ from cartwise.plans import (
     training,
 )
 from cartwise.streaming import jobs as streaming
-from cartwise.streaming import live_carts
+from cartwise.streaming import live_carts, order_features
 
-MODULES = [serving, features, training, leak_free, models, towers, evaluation, business, monitoring, new_restaurants, semantic,
-           scoring, maintenance, streaming, live_carts]
+MODULES = [serving, features, training, leak_free, models, towers, evaluation, business, monitoring, new_restaurants, demand,
+           model_impact, semantic, scoring, maintenance, streaming, live_carts, order_features]
 
 
 def available_jobs() -> dict:

@@ -210,6 +210,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(w.cast("int").alias("rank"), "feature", "importance")
 
 
+def evaluation_path(ts: TrainingSet) -> str:
+    """Where ``train_and_evaluate`` writes its metrics as JSON."""
+    return os.path.join(ts.out_dir, "reports", "evaluation")
+
+
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics per model and split (validation, test); the learned model with the
     higher validation AUC (ties to gbt) is marked chosen.  Slices, importances and
@@ -233,7 +238,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = "neural" if (val.get("neural") or 0) > (val.get("gbt") or 0) else "gbt"
     out = allm.withColumn("chosen", F.col("model") == chosen)
     report_dir = os.path.join(r.ts.out_dir, "reports")
-    out.coalesce(1).write.mode("overwrite").json(os.path.join(report_dir, "evaluation"))
+    out.coalesce(1).write.mode("overwrite").json(evaluation_path(r.ts))
     test_scored = r.model(chosen).transform(r.ts.split("test")).withColumn("score", probability())
     segment_slices(test_scored, t).write.mode("overwrite").parquet(os.path.join(report_dir, "segments"))
     cohort_slices(test_scored, t).write.mode("overwrite").parquet(os.path.join(report_dir, "cold_start"))
