@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.session import checkpoint_dir
@@ -105,3 +105,31 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     up, down = Powers.upto(len(data))
     sums = np.add.reduceat(value * up, starts)
     return mix(sums * down[starts]), np.searchsorted(starts, ends)
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it inside functions on arrays."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], out_type: str,
+            block: int = 256) -> Column:
+    """Walk an array with a state: ``step(state, item)`` gives the next state and one result.
+
+    Returns blocks, an array of (``state``, ``results``), with the state after each block.  Results are appended within
+    their block only, so that the time does not grow with the square of the array.
+    """
+    def walk(part: Column, state: Column) -> Column:
+        def one(walked: Column, item: Column) -> Column:
+            after, result = step(walked["state"], item)
+            return F.struct(after.alias("state"), F.array_append(walked["results"], result).alias("results"))
+
+        return F.aggregate(part, F.struct(state.alias("state"), F.array().cast(f"array<{out_type}>").alias("results")), one)
+
+    def all_blocks(xs: Column) -> Column:
+        places = F.when(F.size(xs) > 0, F.sequence(F.lit(1), F.size(xs), F.lit(block))).otherwise(F.array().cast("array<int>"))
+        first = F.array(walk(F.slice(xs, 1, block), start))
+        return F.aggregate(F.slice(places, 2, F.size(xs)), first, lambda done, at: F.array_append(
+            done, walk(F.slice(xs, at, block), F.element_at(done, -1)["state"])))
+
+    return bound(items, all_blocks)

@@ -17,11 +17,13 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.common import broadcast_counted, saved
+from cartwise.llm.common import bound, broadcast_counted, running, saved
 
 MAX_BROADCAST_CANDIDATES = 1_000_000
 # Alternatives that one query may have; longer expansions are cut short, which only widens the candidates.
 MAX_ALTERNATIVES = 64
+# A match: its rule's number, where it lies in code points, and where in bytes (``first`` to ``last``).
+SPAN = "struct<start:int,number:int,end:int,first:int,last:int>"
 
 
 @dataclass(frozen=True)
@@ -123,30 +125,30 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...], id_col: str = "doc_id",
 
 
 def _spans(text: Column, rule: Rule, number: int) -> Column:
-    """Spans (start, number, end) of one rule's matches, in code points."""
+    """Spans of one rule's matches (see ``SPAN``)."""
     flags = "(?i)" if rule.pattern.startswith("(?i)") else ""
     pattern = rule.pattern.removeprefix("(?i)")
     # Each step takes the characters since the last match and the next match.
     step = F.lit(rf"{flags}\G([\s\S]*?)({pattern})")
     steps = F.arrays_zip(F.regexp_extract_all(text, step, F.lit(1)).alias("gap"),
                          F.regexp_extract_all(text, step, F.lit(2)).alias("hit"))
-    walked = F.aggregate(
-        steps,
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,number:int,end:int>>").alias("spans")),
-        lambda state, s: F.struct(
-            (state["at"] + F.length(s["gap"]) + F.length(s["hit"])).alias("at"),
-            F.when(F.length(F.regexp_extract(s["hit"], rule.pattern, rule.group)) >= rule.min_length, F.array_append(
-                state["spans"], F.struct((state["at"] + F.length(s["gap"])).alias("start"), F.lit(number).alias("number"),
-                                         (state["at"] + F.length(s["gap"]) + F.length(s["hit"])).alias("end"))))
-            .otherwise(state["spans"]).alias("spans")))
-    return walked["spans"]
+
+    def place(at: Column, s: Column) -> tuple[Column, Column]:
+        start, first = at["end"] + F.length(s["gap"]), at["last"] + F.octet_length(s["gap"])
+        end, last = start + F.length(s["hit"]), first + F.octet_length(s["hit"])
+        long_enough = F.length(F.regexp_extract(s["hit"], rule.pattern, rule.group)) >= rule.min_length
+        return (F.struct(end.alias("end"), last.alias("last")), F.when(long_enough, F.struct(
+            start.alias("start"), F.lit(number).alias("number"), end.alias("end"), first.alias("first"), last.alias("last"))))
+
+    blocks = running(steps, F.struct(F.lit(0).alias("end"), F.lit(0).alias("last")), place, SPAN)
+    return F.filter(F.flatten(blocks["results"]), lambda s: s.isNotNull())
 
 
 def _scan(rows: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """Add ``secrets`` to rows with the columns ``row``, ``id`` and ``text``."""
     found = saved(candidates(rows, rules, "id").withColumnRenamed("id", "candidate_id"))
     rows = rows.join(broadcast_counted(found, MAX_BROADCAST_CANDIDATES), F.col("id") == F.col("candidate_id"), "left")
-    none = F.array().cast("array<struct<start:int,number:int,end:int>>")
+    none = F.array().cast(f"array<{SPAN}>")
     parts = []
     for number, rule in enumerate(rules):
         likely = F.lit(True) if trigram_query(rule.pattern) is None else (
@@ -168,7 +170,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     """
     key = F.col(id_col)
     rows = docs.select(key.alias("row"), key.alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return _scan(rows, rules).select(F.col("row").alias(id_col), "secrets")
+    return _scan(rows, rules).select(F.col("row").alias(id_col), F.transform(
+        "secrets", lambda s: F.struct(s["start"].alias("start"), s["number"].alias("number"), s["end"].alias("end"))).alias("secrets"))
 
 
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES, mask: str = "[secret]",
@@ -180,12 +183,19 @@ def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     text = F.col("text")
     rows = _scan(docs.select(row, F.col(id_col).alias("id"), F.col(text_col).alias("text")), rules)
-    masked = F.aggregate(
-        "secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda state, s: F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(s["start"] < state["at"], state["out"]).otherwise(
-                F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mask))).alias("out")),
-        lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+
+    def cut(data: Column) -> Column:
+        """The text between secrets with a mask after each piece, and what follows the last secret."""
+        def piece(at: Column, s: Column) -> tuple[Column, Column]:
+            before = F.substring(data, at + 1, s["first"] - at).cast("string")
+            return F.greatest(at, s["last"]), F.when(s["first"] >= at, F.concat(before, F.lit(mask)))
+
+        def join(blocks: Column) -> Column:
+            tail = F.substring(data, F.element_at(blocks, -1)["state"] + 1, F.octet_length(data)).cast("string")
+            return F.concat(F.array_join(F.flatten(blocks["results"]), ""), tail)
+
+        return bound(running(F.col("secrets"), F.lit(0), piece, "string"), join)
+
+    masked = bound(text.cast("binary"), cut)
     changed = F.when(text.isNull() | (F.size("secrets") == 0), text).otherwise(masked)
     return rows.select(*(changed.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
