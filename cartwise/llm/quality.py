@@ -16,15 +16,23 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
-# Very frequent words of English, German, French and Spanish prose.
+# Very frequent words of English, German, French, Spanish, Italian, Portuguese, Dutch, Swedish and Polish prose.
 STOP_WORDS = (
     "the of and to in that is was for it with as on be at by this are from or "
     "der die und das den von zu mit sich des auf für ist im dem nicht ein eine "
     "le la les et des en un une du dans est que pour qui sur par pas au avec "
-    "el los las y del se por con una su para al lo como más o sus"
+    "el los las y del se por con una su para al lo como más o sus "
+    "il di che non per sono della gli anche alla è "
+    "os não uma mais dos das ao são também "
+    "het een van niet zijn voor met ook maar aan "
+    "och att det som på är av inte till den "
+    "nie się na jest że jak od przez dla tego"
 ).split()
 
-# A text is kept if each measure lies within its bounds (None: open).
+# Above this many bytes for each character a text is mostly in another script than Latin, and no stop word is expected.
+LATIN_BYTES = 1.4
+
+# A text is kept if each measure lies within its bounds (None: open); a measure that is null judges nothing.
 RULES: dict[str, tuple[float | None, float | None]] = {
     "mean_word_chars": (2.0, 20.0),
     "symbols_per_word": (None, 0.3),
@@ -59,20 +67,23 @@ def words_in_repeated_runs(runs: Column, window: int = WINDOW) -> Column:
 def _measure(rows: DataFrame) -> DataFrame:
     """From columns ``row`` and ``text`` to ``row`` and ``measures``, all counts and ratios of the text.
 
-    A null text counts as empty: no words, all ratios 0.
+    A null text counts as empty: no words, all ratios 0.  ``stop_words`` counts different ones in lower case, with a
+    capital or all in capitals; it is null for texts that are not in Latin script.
     """
     text, spaces = F.col("text"), "[" + SPACE + "]+"
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.trim(x, F.lit(SPACE))) > 0)
     n = F.size("words").cast("long")
+    spellings = sorted({spelt for w in STOP_WORDS for spelt in (w, w.capitalize(), w.upper())})
     return (
         rows.select("row", F.coalesce("text", F.lit("")).alias("text"))
         .select("row",
                 F.array_remove(F.split(text, spaces), "").alias("words"), lines.alias("lines"),
                 F.regexp_count(text, F.lit("[" + SYMBOLS + "]")).cast("long").alias("n_symbols"),
-                F.length(F.regexp_replace(text, spaces, "")).cast("long").alias("word_chars"))
+                F.length(F.regexp_replace(text, spaces, "")).cast("long").alias("word_chars"),
+                (F.octet_length(text) <= LATIN_BYTES * F.length(text)).alias("latin"))
         .select("row", "n_symbols", "word_chars", n.alias("n_words"), F.size("lines").alias("n_lines"),
                 (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-                F.size(F.array_intersect("words", F.array(*map(F.lit, STOP_WORDS)))).alias("stop_words"),
+                F.when(F.col("latin"), F.size(F.array_intersect("words", F.array(*map(F.lit, spellings))))).alias("stop_words"),
                 run_hashes(F.col("words")).alias("runs"))
         .select("row", F.struct(
             "n_words", "word_chars", "n_symbols", "n_dup_lines",
@@ -90,9 +101,9 @@ def passes(measures: Column, rules: dict[str, tuple[float | None, float | None]]
     tests = [F.lit(True)]
     for name, (low, high) in rules.items():
         if low is not None:
-            tests.append(measures[name] >= low)
+            tests.append(F.coalesce(measures[name] >= low, F.lit(True)))
         if high is not None:
-            tests.append(measures[name] <= high)
+            tests.append(F.coalesce(measures[name] <= high, F.lit(True)))
     return reduce(lambda a, b: a & b, tests)
 
 
