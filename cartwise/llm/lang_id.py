@@ -18,50 +18,59 @@ from pyspark.sql import functions as F
 from cartwise.llm.common import text_blocks
 
 DIMENSIONS = 1024
-# Symbols: 0 for anything but a letter, then classes of letters by code point.
-SYMBOLS = 48
 UNDETERMINED = "und"
 # The prototypes are sent to every task, so their number is bounded.
 MAX_LANGUAGES = 2_000
+# Runs that are bound at once.
+RUNS = 4096
 
 
-def _symbol_table() -> np.ndarray:
-    """Symbol of every code point; both cases of a letter share one.  The first 26
-    classes are a to z, other letters share the remaining ones."""
-    table = np.zeros(0x110000, np.uint8)
-    for point in range(0x110000):
-        c = chr(point)
-        if c.isalpha():
-            low = ord(c.lower()[0])
-            table[point] = low - 96 if 97 <= low <= 122 else 27 + low % (SYMBOLS - 27)
-    return table
+class _Letters:
+    """Per-process tables, built on first use; a letter's vector depends on its code point only.
 
+    ``points`` gives each code point its letter in lower case, or 0 if it is none.  The row ``places[letter]`` of
+    ``vectors`` starts with the vector's last two entries, so that its rotations are slices.
+    """
 
-class _Vectors:
-    """Per-process tables, built on first use and the same in every process."""
+    points: np.ndarray | None = None
+    places = np.zeros(0x110000, np.int32)
+    vectors = np.empty((0, DIMENSIONS + 2), np.int8)
 
-    symbols: np.ndarray | None = None
-    runs: np.ndarray | None = None
+    @classmethod
+    def of(cls, text: str) -> np.ndarray:
+        if cls.points is None:
+            cls.points = np.array([ord(c.lower()[0]) if (c := chr(p)).isalpha() else 0 for p in range(0x110000)], np.int32)
+            cls.places -= 1
+        return cls.points[np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), np.uint32)]
 
     @classmethod
-    def load(cls) -> tuple[np.ndarray, np.ndarray]:
-        if cls.runs is None:
-            letters = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
-            first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-            pairs = (first[:, None] * second[None]).reshape(-1, 1, DIMENSIONS)
-            cls.runs = (pairs * letters[None]).reshape(-1, DIMENSIONS)
-            cls.runs[0] = 0  # a run without letters says nothing
-            cls.symbols = _symbol_table()
-        return cls.symbols, cls.runs
-
-
-def _letter_runs(text: str, symbols: np.ndarray) -> np.ndarray:
+    def rows(cls, letters: np.ndarray) -> np.ndarray:
+        new = np.unique(letters[cls.places[letters] < 0])
+        if len(new):
+            drawn = np.array([np.random.default_rng((7, int(p))).choice(np.array([-1, 1], np.int8), DIMENSIONS) for p in new])
+            cls.places[new] = np.arange(len(cls.vectors), len(cls.vectors) + len(new))
+            cls.vectors = np.vstack([cls.vectors, np.hstack([drawn[:, -2:], drawn])])
+        return cls.places[letters]
+
+
+def _letter_runs(text: str) -> np.ndarray:
     """Codes of the three-letter runs of a text between two separators; repeated separators are one."""
-    s = symbols[np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), np.uint32)]
-    s = s[(s > 0) | np.append(True, s[:-1] > 0)].astype(np.int32)
-    if len(s) < 3:
-        return np.empty(0, np.int32)
-    return (s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:]
+    s = _Letters.of(text)
+    s = s[(s > 0) | np.append(True, s[:-1] > 0)].astype(np.int64)
+    return s[:-2] << 42 | s[1:-1] << 21 | s[2:]
+
+
+def _bundle(codes: np.ndarray) -> np.ndarray:
+    """The sum of the runs' vectors."""
+    codes, times = np.unique(codes, return_counts=True)
+    total = np.zeros(DIMENSIONS)
+    for at in range(0, len(codes), RUNS):
+        part = codes[at:at + RUNS]
+        first, second, third = (_Letters.rows(part >> shift & 0x1FFFFF) for shift in (42, 21, 0))
+        v = _Letters.vectors
+        runs = v[:, :-2][first] * v[:, 1:-1][second] * v[:, 2:][third]
+        total += times[at:at + RUNS].astype(np.float32) @ runs.astype(np.float32)
+    return total
 
 
 def fit_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
@@ -71,18 +80,15 @@ def fit_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str =
     with a null language and texts without letters teach nothing.
     """
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols, runs = _Vectors.load()
-        counts: dict[str, np.ndarray] = {}
         for batch in batches:
-            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if lang not in counts:
-                    if len(counts) == 64:
-                        yield from _sums(counts, runs)
-                        counts = {}
-                    counts[lang] = np.zeros(SYMBOLS ** 3, np.int64)
-                codes, times = np.unique(_letter_runs(text or "", symbols), return_counts=True)
-                counts[lang][codes] += times
-        yield from _sums(counts, runs)
+            for block, _, _ in text_blocks([batch], text_col):
+                runs: dict[str, list[np.ndarray]] = {}
+                for text, lang in zip(block.column(0).to_pylist(), block.column(1).to_pylist()):
+                    runs.setdefault(lang, []).append(_letter_runs(text or ""))
+                for lang, codes in runs.items():
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * DIMENSIONS), pa.array(np.arange(DIMENSIONS, dtype=np.int32)),
+                         pa.array(_bundle(np.concatenate(codes)))], names=["lang", "dim", "total"])
 
     sums = (labelled.where(F.col(lang_col).isNotNull()).select(text_col, lang_col)
             .mapInArrow(bundle, "lang string, dim int, total double")
@@ -96,18 +102,6 @@ def fit_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return {lang: (v / np.linalg.norm(v)).astype(np.float32) for lang, v in sorted(vectors.items())}
 
 
-def _sums(counts: dict[str, np.ndarray], runs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for lang, times in counts.items():
-        codes = np.flatnonzero(times)
-        total = np.zeros(DIMENSIONS)
-        for at in range(0, len(codes), 4096):
-            part = codes[at:at + 4096]
-            total += times[part].astype(np.float64) @ runs[part].astype(np.float64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * DIMENSIONS), pa.array(np.arange(DIMENSIONS, dtype=np.int32)), pa.array(total)],
-            names=["lang", "dim", "total"])
-
-
 def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``lang_pred`` and its cosine ``score`` (0 to 1) for the whole text of every row.
@@ -118,14 +112,13 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col
     names, matrix = [*prototypes, UNDETERMINED], np.array([*prototypes.values()])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols, runs = _Vectors.load()
         for batch in batches:
             for block, _, _ in text_blocks([batch], text_col):
                 best, score = np.full(len(block), len(names) - 1), np.zeros(len(block))
                 for i, text in enumerate(block.column(text_col).to_pylist()):
-                    codes, times = np.unique(_letter_runs(text or "", symbols), return_counts=True)
+                    codes = _letter_runs(text or "")
                     if len(codes) and len(matrix):
-                        bundle = times.astype(np.float32) @ runs[codes].astype(np.float32)
+                        bundle = _bundle(codes)
                         cosines = matrix @ bundle / max(float(np.linalg.norm(bundle)), 1e-9)
                         best[i] = cosines.argmax()
                         score[i] = min(1.0, max(0.0, float(cosines.max())))
