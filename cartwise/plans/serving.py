@@ -18,7 +18,7 @@ from cartwise.functions.calendar import context_codes, festival, is_peak_hour, m
 from cartwise.functions.columns import city_tier, lookup, round_to
 from cartwise.functions.sizing import broadcast_if_small
 from cartwise.operators import candidates as cand
-from cartwise.session import checkpoint_dir
+from cartwise.session import checkpoint_dir, stored
 from cartwise.operators import carts, complements, ranking
 from cartwise.sources import requests as req
 from cartwise.sources.tables import RawTables
@@ -37,6 +37,7 @@ class ServingInputs:
         self.tables = RawTables(spark, data_dir)
         self._requests = requests
         self._parsed = parsed
+        self._candidates: DataFrame | None = None
         self.strict_diet = strict_diet
         self.strict_availability = strict_availability
 
@@ -87,6 +88,12 @@ class ServingInputs:
             self.index_items(k), n=n,
         )
 
+    def stored_candidates(self) -> DataFrame:
+        """The candidates, built once for jobs that read them several times."""
+        if self._candidates is None:
+            self._candidates = stored(self.candidates())
+        return self._candidates
+
     def scored(self, n: int = config.N_CANDIDATES) -> DataFrame:
         c = self.strict(self.candidates(n))
         return c.withColumn("score", ranking.fallback_score(F.col("boost"), F.col("popularity_score"),
@@ -388,7 +395,10 @@ def cold_start_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule score of every menu item of the requested restaurant, per request."""
-    s = ServingInputs(spark, data_dir)
+    return rule_scores(ServingInputs(spark, data_dir))
+
+
+def rule_scores(s: ServingInputs) -> DataFrame:
     menu = s.menu
     entry_cats = (
         s.cart_lines().join(broadcast_if_small(menu.select("item_id", "category")), "item_id")

@@ -55,3 +55,14 @@ def test_round_trip_scores_identically(spark, planted, monkeypatch):
     a = model.transform(planted).select("interaction_id", probability().alias("a"))
     b = loaded.transform(planted).select("interaction_id", probability().alias("b"))
     assert a.join(b, "interaction_id").filter(F.col("a") != F.col("b")).count() == 0
+
+
+def test_every_candidate_gets_a_blended_score(spark, sf001, monkeypatch):
+    import cartwise.plans.models as m
+    from cartwise.plans import scoring, serving
+
+    monkeypatch.setitem(m.GBT_PARAMS, "maxIter", 5)
+    scores = {(r.request_id, r.item_id): r for r in scoring.ensemble_score(spark, sf001).collect()}
+    rules = {(r.request_id, r.item_id): r.rule_score for r in serving.rule_score(spark, sf001).collect()}
+    assert set(scores) == {(r.request_id, r.item_id) for r in serving.candidates(spark, sf001).collect()}
+    assert all(r.rule_score == rules[key] and 0 <= r.neural <= 1 and 0 <= r.ensemble_score <= 1 for key, r in scores.items())
