@@ -1,6 +1,8 @@
 """Hand-worked cases: expected values worked by hand from the published rules."""
 
 import math
+import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -263,3 +265,18 @@ def test_small_menus_give_short_slates(spark):
                                       "order_id long, restaurant_id long, sequence int, cart_item_count int, next_item_added long")
     counts = negative_slates(snapshots, menu).groupBy("order_id").count().collect()
     assert {r.order_id: r["count"] for r in counts} == {10: 5, 11: 5}
+
+
+def test_lines_seen_by_an_impression_are_not_shuffled(spark):
+    lines = frame(spark, "order_lines", [
+        dict(order_item_id=i, order_id=1, item_id=i, restaurant_id=R1, user_id=1, item_price=10.0, item_category=c,
+             added_at=datetime(2025, 12, 1, 12, i)) for i, c in ((1, "main_course"), (2, "side"), (6, "combo"))])
+    shown = frame(spark, "impressions", [
+        dict(interaction_id=n, order_id=1, snapshot_seq=seq, recommended_item_id=item)
+        for n, seq, item in ((1, 1, 3), (2, 3, 3), (3, 4, 6))])
+    got = complements.item_cart_interaction(shown, carts.sequence_lines(lines), edges_of(spark), menu(spark))
+    assert {r.interaction_id: (r.n_complement_matches, r.avg_complementarity, r.max_complementarity, r.is_in_cart)
+            for r in got.collect()} == {1: (0, 0.0, 0.0, 0), 2: (2, 0.2, 0.24, 0), 3: (0, 0.0, 0.0, 1)}
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    keys = re.findall(r"Join \[([^]]*)\]", plan)
+    assert keys and not [k for k in keys if "cart_item" in k and "cand" in k]
