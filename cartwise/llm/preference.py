@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.common import text_blocks, word_hashes
+from cartwise.llm.common import broadcast_counted, saved, text_blocks, word_hashes
 
 # The score of a text that is just good enough.
 CUT = 0.7
@@ -77,49 +77,104 @@ class PreferenceModel:
 UNDECIDED = PreferenceModel(np.zeros(FEATURES), float(np.log(CUT / (1 - CUT))))
 
 
-def learn_weights(better: np.ndarray, worse: np.ndarray, penalty: float = 1e-4, max_steps: int = 30) -> np.ndarray:
-    """Weights that minimise the mean logistic loss of ``better - worse``, row by row, by Newton's method."""
-    gaps = better.astype(np.float64) - worse
-    weights = np.zeros(gaps.shape[1])
-    ridge = penalty * np.eye(len(weights))
+def gaps_between(good: np.ndarray, bad: np.ndarray, opponents: int, seed: int) -> np.ndarray:
+    """Feature differences of pairs of a good and a bad text; each text of the larger kind is in ``opponents`` pairs."""
+    rng, pairs = np.random.default_rng(seed), opponents * max(len(good), len(bad))
+    better, worse = (side[rng.permutation(np.arange(pairs) % len(side))] for side in (good, bad))
+    return better.astype(np.float64) - worse
+
+
+def _sides(block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The features of the good and of the bad texts of every group that has both."""
+    for good, bad in zip(block.column("good").to_pylist(), block.column("bad").to_pylist()):
+        if good and bad:
+            yield tuple(np.frombuffer(b"".join(side), np.float32).reshape(-1, FEATURES) for side in (good, bad))
+
+
+def learn_weights(groups: DataFrame, opponents: int, seed: int, penalty: float = 1e-4, max_steps: int = 30) -> np.ndarray:
+    """Weights that minimise the mean logistic loss over the pairs of all ``groups``, by Newton's method.
+
+    Each step adds up slope and curvature where the groups are; only these sums reach the driver.
+    """
+    weights = np.zeros(FEATURES)
+    ridge = penalty * np.eye(FEATURES)
     for _ in range(max_steps):
-        wrong = 1 / (1 + np.exp(np.clip(gaps @ weights, -30, 30)))
-        slope = penalty * weights - gaps.T @ wrong / len(gaps)
-        step = np.linalg.solve((gaps * (wrong * (1 - wrong))[:, None]).T @ gaps / len(gaps) + ridge, slope)
-        weights -= step
+        def add_up(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((FEATURES + 1, FEATURES + 1))
+            for block in batches:
+                for good, bad in _sides(block):
+                    gaps = gaps_between(good, bad, opponents, seed)
+                    wrong = 1 / (1 + np.exp(np.clip(gaps @ weights, -30, 30)))
+                    total[:-1, :-1] += (gaps * (wrong * (1 - wrong))[:, None]).T @ gaps
+                    total[:-1, -1] += gaps.T @ wrong
+                    total[-1, -1] += len(gaps)
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
+
+        sums = sum(np.frombuffer(bytes(r.total)).reshape(FEATURES + 1, -1)
+                   for r in groups.mapInArrow(add_up, "total binary").collect())
+        curve, slope, pairs = sums[:-1, :-1], sums[:-1, -1], sums[-1, -1]
+        step = np.linalg.solve(curve / pairs + ridge, penalty * weights - slope / pairs)
+        weights = weights - step
         if np.abs(step).max() < 1e-6:
             break
     return weights
 
 
+def quantile(values: DataFrame, column: str, share: float, n: int) -> float:
+    """The quantile of the ``n`` ``values`` at ``share``, between two of them in proportion.
+
+    An approximate quantile on either side leaves a few values near it, which are counted exactly.
+    """
+    near, x = 1e-3 + 2 / n, F.col(column)
+    low, high = values.approxQuantile(column, [max(0.0, share - near), min(1.0, share + near)], 1e-4)
+    counts = values.where(x.between(low, high)).groupBy(x.alias("x")).agg(F.count(F.lit(1)).alias("n")).orderBy("x").collect()
+    place = share * (n - 1) - values.where(x < low).count()
+    lower, upper = (counts[i].x for i in np.searchsorted(np.cumsum([r.n for r in counts]), np.floor([place, place + 1]), "right")
+                    .clip(max=len(counts) - 1))
+    return float(lower + (upper - lower) * (place % 1))
+
+
 def fit_preferences(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text",
-                    max_labels: int = 20_000, opponents: int = 4, seed: int = 0) -> PreferenceModel:
+                    group_size: int = 20_000, opponents: int = 4, seed: int = 0) -> PreferenceModel:
     """Learn from the texts of ``docs`` whose ids ``labels`` marks 1 (good) or 0 (bad).
 
-    At most about ``max_labels`` labels, chosen by the hash of their ids, are used; only their texts'
-    features reach the driver.  Each text of the larger kind meets ``opponents`` texts of the other.
-    The cut is the quantile of all scores at the share of bad texts.  Null labels and ids teach
-    nothing; if either kind is missing, every text scores 0.5.
+    Every label is used.  Texts meet within groups of about ``group_size``, dealt by the hash of their ids, or
+    fewer and larger groups where one kind is rare; there each text of the larger kind meets ``opponents`` texts of
+    the other.  The cut is the quantile of all scores at the share of bad texts.
+    Null labels and ids teach nothing; if either kind is missing, every text scores 0.5.
     """
     marked = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    share = min(1.0, max_labels / max(marked.count(), 1))
-    chosen = marked.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(2 * max_labels)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data, ends in text_blocks(batches, "text"):
             rows = [row.tobytes() for row in text_features(data, ends)]
-            yield pa.RecordBatch.from_arrays([block.column(0), pa.array(rows, pa.binary())], names=["label", "features"])
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    rows = texts.select("label", "text").mapInArrow(measure, "label int, features binary").limit(4 * max_labels).collect()
-    good, bad = (np.frombuffer(b"".join(sorted(bytes(r.features) for r in rows if r.label == kind)), np.float32)
-                 .reshape(-1, FEATURES) for kind in (1, 0))
-    if not len(good) or not len(bad):
+            yield pa.RecordBatch.from_arrays([block.column(0), block.column(1), pa.array(rows, pa.binary())],
+                                             names=["hash", "label", "features"])
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
+        broadcast_counted(saved(marked), 5_000_000), "id")
+    rows = saved(texts.select(F.xxhash64("id").alias("hash"), "label", "text")
+                 .mapInArrow(measure, "hash long, label int, features binary"))
+    sizes = {r.label: r.n for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(sizes) < 2:
         return UNDECIDED
-    rng, pairs = np.random.default_rng(seed), opponents * max(len(good), len(bad))
-    weights = learn_weights(*(side[rng.permutation(np.arange(pairs) % len(side))] for side in (good, bad)))
-    return PreferenceModel(weights, float(np.quantile(np.concatenate([good, bad]) @ weights, len(bad) / len(rows))))
+    # With 50 texts of the rarer kind to a group on average, none is left without one.
+    count = max(1, min(-(-sum(sizes.values()) // group_size), min(sizes.values()) // 50))
+
+    def side(label: int) -> F.Column:
+        return F.sort_array(F.collect_list(F.when(F.col("label") == label, F.col("features"))))
+
+    groups = saved(rows.groupBy(F.pmod("hash", F.lit(count)).alias("group")).agg(side(1).alias("good"), side(0).alias("bad")))
+    weights = learn_weights(groups, opponents, seed)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in batches:
+            features = np.frombuffer(b"".join(block.column("features").to_pylist()), np.float32).reshape(-1, FEATURES)
+            yield pa.RecordBatch.from_arrays([pa.array(features @ weights)], names=["margin"])
+
+    margins = rows.mapInArrow(weigh, "margin double")
+    return PreferenceModel(weights, quantile(margins, "margin", sizes[0] / sum(sizes.values()), sum(sizes.values())))
 
 
 def score_quality(docs: DataFrame, model: PreferenceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -172,3 +172,15 @@ def test_quality_without_texts_or_labels(spark):
                  preference.fit_preferences(docs.limit(0), labels, "quality")):
         assert {round(r.score, 9) for r in preference.score_quality(docs, none).collect()} == {0.5}
     assert preference.score_quality(docs.limit(0), model).count() == 0
+
+
+def test_every_label_teaches_quality(spark):
+    # Made-up texts: each kind of bad text has a symbol of its own, known from few labels.
+    bad = [f"word {symbol} word {symbol}" for symbol in "#*$%&|<>~^" for _ in range(10)]
+    texts = [(i, text, int(i < 300)) for i, text in enumerate(["Good words, well set."] * 300 + bad)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, quality int")
+    in_groups = preference.fit_preferences(docs, docs, "quality", group_size=200)
+    at_once = preference.fit_preferences(docs, docs, "quality")
+    assert np.corrcoef(in_groups.weights, at_once.weights)[0, 1] > 0.99
+    found = preference.score_quality(docs, in_groups).collect()
+    assert {r.doc_id for r in found if r.good} == set(range(300))
