@@ -1,102 +1,94 @@
 """Order features of diners, restaurants and dishes, kept current while orders and their lines arrive.
 
-The state of an order holds its header and its lines, since they come in any sequence and any time apart.  When
-something new comes, the order's share of every feature is worked out again and the difference to its earlier share
-is written.  The differences add up to the features, so a late line corrects what was counted before it came, and no
-batch reads the history.
+The state of an order holds its header and its lines, since they come in any sequence and any time apart, each with
+the time of the micro-batch that brought it.  When something new comes, the order's share of every feature is worked
+out with and without it, and the difference is written.  The differences add up to the features, so a late line
+corrects what was counted before it came, and no batch reads the history.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartwise.plans.features import ORDER_ROLLUP_SQL, SEQUENCED_LINES_SQL
 from cartwise.plans.training import workspace
 from cartwise.sources.storage import exists
 from cartwise.streaming.jobs import run_to_end, stream_table
 
-# Times are ISO text, which sorts by time and does not depend on a time zone.
-STATE = ("user_id bigint, restaurant_id bigint, discount double, ordered_at string, line_ids array<bigint>, "
-         "items array<bigint>, cents array<bigint>, added array<string>")
+COUNTS = ["order_count", "line_count", "addon_count", "cents"]
 CHANGES = ("entity string, entity_id bigint, order_count bigint, line_count bigint, addon_count bigint, cents bigint, "
-           "last_time string")
+           "last_time timestamp_ntz")
 LEAST_VALUE = 50.0
 
 
 def arrivals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders and lines as one stream of rows of one shape."""
     cents = (F.coalesce(F.col("item_price").cast("decimal(18,2)"), F.lit(0)) * 100).cast("bigint")
-    placed = orders.select(
-        "order_id", F.lit(False).alias("is_line"), "user_id", "restaurant_id", F.coalesce("discount_amount", F.lit(0.0)).alias("discount"),
-        F.lit(0).cast("bigint").alias("line_id"), F.lit(0).cast("bigint").alias("item_id"), F.lit(0).cast("bigint").alias("cents"),
-        F.col("ordered_at").cast("string").alias("at"))
-    added = lines.select(
-        "order_id", F.lit(True).alias("is_line"), "user_id", "restaurant_id", F.lit(0.0).alias("discount"),
-        F.col("order_item_id").alias("line_id"), "item_id", cents.alias("cents"), F.col("added_at").cast("string").alias("at"))
-    return placed.unionByName(added)
+    placed = F.struct(F.current_timestamp().alias("arrived"), "user_id", "restaurant_id",
+                      F.coalesce("discount_amount", F.lit(0.0)).alias("discount"), F.col("ordered_at").alias("at"))
+    added = F.struct(F.current_timestamp().alias("arrived"), F.col("order_item_id").alias("line_id"), "item_id",
+                     cents.alias("cents"), F.col("added_at").alias("at"))
+    return (orders.select("order_id", placed.alias("header"))
+            .unionByName(lines.select("order_id", added.alias("line")), allowMissingColumns=True))
 
 
-def order_shares(header: tuple | None, lines: dict[int, tuple]) -> dict[tuple[str, int], tuple]:
-    """What one order adds to each entity: orders, lines, add-ons, value in cents, last time.
+def touched_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stream of orders that a micro-batch adds to, whole, with the time of that batch as ``now``."""
+    return (arrivals(orders, lines).groupBy("order_id")
+            .agg(F.min("header").alias("header"), F.collect_set("line").alias("lines"))
+            .withColumn("now", F.current_timestamp()))
 
-    ``header`` is (user, restaurant, discount, time); ``lines`` maps line ids to (item, cents, time).
+
+def order_shares(orders: DataFrame) -> DataFrame:
+    """What orders add to each entity: orders, lines, add-ons, value in cents, last time.
+
+    ``orders``: order_id, version, header, lines.  Versions of an order are worked out apart.
     """
-    shares = {}
-    for place, (_, (item, cents, at)) in enumerate(sorted(lines.items(), key=lambda line: (line[1][2], line[0]))):
-        _, n, addons, value, _ = shares.get(("item", item), (1, 0, 0, 0, None))
-        shares["item", item] = (1, n + 1, addons + (place > 0), value + cents, at)
-    if header:
-        user, restaurant, discount, at = header
-        total = sum(cents for _, cents, _ in lines.values()) / 100
-        value = Decimal(repr(max(LEAST_VALUE, total - discount))).quantize(Decimal("0.01"), ROUND_HALF_UP)
-        share = (1, len(lines), max(len(lines) - 1, 0), int(value * 100), at)
-        shares |= {("user", user): share, ("restaurant", restaurant): share}
-    return shares
-
-
-def _update_order(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    header, lines = None, {}
-    if state.exists:
-        *header, line_ids, items, cents, added = state.get
-        header = tuple(header) if header[0] is not None else None
-        lines = dict(zip(line_ids, zip(items, cents, added)))
-    before = order_shares(header, lines)
-    for rows in batches:
-        for r in rows.itertuples():
-            at = None if pd.isna(r.at) else r.at
-            if r.is_line:
-                lines.setdefault(int(r.line_id), (int(r.item_id), int(r.cents), at))
-            else:
-                header = header or (int(r.user_id), int(r.restaurant_id), float(r.discount), at)
-    columns = [list(c) for c in zip(*lines.values())] or [[], [], []]
-    state.update((*(header or (None,) * 4), list(lines), *columns))
-    changes = []
-    for entity, (*counts, last_time) in order_shares(header, lines).items():
-        old = before.get(entity, (0, 0, 0, 0, None))
-        if (*counts, last_time) != old:
-            changes.append((*entity, *(new - was for new, was in zip(counts, old)), last_time))
-    if changes:
-        yield pd.DataFrame(changes, columns=[c.split()[0] for c in CHANGES.split(", ")])
-
-
-def feature_changes(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The stream of differences that new orders and lines make to the features."""
-    return arrivals(orders, lines).groupBy("order_id").applyInPandasWithState(
-        _update_order, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
+    order = ["order_id", "version"]
+    line = (orders.select(*order, "header", F.explode_outer("lines").alias("line")).repartition("order_id")
+            .withColumn("line_id", F.col("line.line_id")).dropDuplicates([*order, "line_id"]))
+    place = Window.partitionBy(*order).orderBy("line.at", "line_id")
+    of_item = Window.partitionBy(*order, "line.item_id").orderBy("line.at", "line_id")
+    whole = Window.partitionBy(*order)
+    placed = (line.withColumn("first_of_item", F.row_number().over(of_item) == 1)
+              .withColumn("place", F.row_number().over(place))
+              .withColumn("n", F.count("line").over(whole)).withColumn("total", F.sum("line.cents").over(whole)))
+    value = F.round(F.greatest(F.lit(LEAST_VALUE), F.coalesce("total", F.lit(0)) / 100 - F.col("header.discount")), 2)
+
+    def share(entity: str, entity_id: str, *counts, at: str):
+        values = (c.cast("bigint").alias(name) for c, name in zip(counts, COUNTS))
+        return F.struct(F.lit(entity).alias("entity"), F.col(entity_id).alias("entity_id"), *values, F.col(at).alias("last_time"))
+
+    of_order = (F.lit(1), F.col("n"), F.greatest(F.col("n") - 1, F.lit(0)), F.round(value * 100))
+    shares = F.array(
+        F.when(F.col("line").isNotNull(), share("item", "line.item_id", F.col("first_of_item"), F.lit(1), F.col("place") > 1,
+                                                F.col("line.cents"), at="line.at")),
+        *(F.when(F.col("header").isNotNull() & (F.col("place") == 1), share(e, f"header.{e}_id", *of_order, at="header.at"))
+          for e in ("user", "restaurant")))
+    return placed.select("version", F.explode(shares).alias("share")).where("share is not null").select("version", "share.*")
+
+
+def feature_changes(touched: DataFrame) -> DataFrame:
+    """The differences that a micro-batch makes to the features, from the orders it adds to."""
+    def known(part):
+        return part["arrived"] != F.col("now")
+
+    after = F.struct(F.lit(1).alias("version"), "header", "lines")
+    before = F.struct(F.lit(-1).alias("version"), F.when(known(F.col("header")), F.col("header")).alias("header"),
+                      F.filter("lines", known).alias("lines"))
+    versions = touched.select("order_id", F.explode(F.array(after, before)).alias("v")).select("order_id", "v.*")
+    return order_shares(versions.where("header is not null or size(lines) > 0")).groupBy("entity", "entity_id").agg(
+        *(F.sum(F.col(c) * F.col("version")).alias(c) for c in COUNTS), F.max("last_time").alias("last_time"))
 
 
 def current_features(changes: DataFrame) -> DataFrame:
     """The features as of the last batch written."""
     return changes.groupBy("entity", "entity_id").agg(
         *(F.sum(c).alias(c) for c in ("order_count", "line_count", "addon_count")),
-        (F.sum("cents") / 100).alias("value"), F.max("last_time").cast("timestamp_ntz").alias("last_time"))
+        (F.sum("cents") / 100).alias("value"), F.max("last_time").alias("last_time"))
 
 
 def stream_feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -109,13 +101,11 @@ def stream_feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | No
     path = os.path.join(base, "changes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("entity", "entity_id")
-         .agg(*(F.sum(c).alias(c) for c in ("order_count", "line_count", "addon_count", "cents")), F.max("last_time").alias("last_time"))
-         .write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}")))
+        feature_changes(batch).write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
 
-    changes = feature_changes(*(stream_table(spark, data_dir, t, max_files) for t in ("food_orders", "order_lines")))
-    run_to_end(changes.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(base, "_checkpoint"))
-               .trigger(availableNow=True).start())
+    touched = touched_orders(*(stream_table(spark, data_dir, t, max_files) for t in ("food_orders", "order_lines")))
+    run_to_end(touched.writeStream.outputMode("update").foreachBatch(write)
+               .option("checkpointLocation", os.path.join(base, "_checkpoint")).trigger(availableNow=True).start())
     stored = spark.read.schema(CHANGES).parquet(path) if exists(spark, path) else spark.createDataFrame([], CHANGES)
     return current_features(stored)
 

@@ -9,7 +9,8 @@ import pytest
 from cartwise.operators.carts import sequence_lines
 from cartwise.operators.complements import priors_table
 from cartwise.plans import demand, model_impact
-from cartwise.streaming.order_features import stream_feature_refresh
+from cartwise.streaming.jobs import stream_table
+from cartwise.streaming.order_features import stream_feature_refresh, touched_orders
 from fixtures import frame
 
 NOON = datetime(2026, 2, 2, 12)
@@ -102,3 +103,9 @@ def test_features_do_not_depend_on_arrival(spark, arrival):
     assert {tuple(r) for r in found.collect()} == {
         ("user", 5, 2, 2, 1, 107.5, NOON), ("restaurant", 7, 2, 2, 1, 107.5, NOON),
         ("item", 3, 1, 1, 0, 30.0, NOON), ("item", 4, 1, 1, 1, 40.0, NOON + timedelta(minutes=1))}
+
+
+def test_orders_are_kept_current_without_a_python_call_each(spark, sf001, capsys):
+    touched_orders(*(stream_table(spark, sf001, t) for t in ("food_orders", "order_lines"))).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Python" not in plan and "Pandas" not in plan
