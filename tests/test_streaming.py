@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 from collections import defaultdict
+from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from cartwise.plans import serving
 from cartwise.sources.tables import TABLES
 from cartwise.streaming import jobs, live_carts
+from tests.fixtures import frame, menu
 
 
 def staged_folder(spark, src, split_table, parts):
@@ -114,6 +116,26 @@ def test_stream_cart_state_equals_brute_force_across_restart(spark, sf001, first
         assert got[k][:2] == want[k][:2] and abs(got[k][2] - want[k][2]) < 1e-9 and got[k][3] == want[k][3], k
 
 
+def test_carts_share_states_and_leave_them_when_idle(spark, monkeypatch):
+    """Carts 1 and 2 share the only state; cart 1 is idle for ten days, and its second line then comes too late."""
+    monkeypatch.setattr(jobs, "CART_GROUPS", 1)
+    folder, out = tempfile.mkdtemp(prefix="carts-"), tempfile.mkdtemp(prefix="updates-")
+    day = datetime(2026, 1, 1)
+    arrivals = [[(1, 1, day), (2, 1, day)], [(2, 2, day + timedelta(days=3))], [(2, 3, day + timedelta(days=6))],
+                [(2, 4, day + timedelta(days=10))], [(1, 2, day + timedelta(days=10)), (2, 5, day + timedelta(days=10))]]
+    for n, events in enumerate(arrivals):
+        frame(spark, "cart_events", [
+            dict(event_id=10 * n + cart, cart_id=cart, user_id=5, restaurant_id=7, item_id=seq, seq=seq, event_time=at, ingested_at=at)
+            for cart, seq, at in events]).coalesce(1).write.mode("append").parquet(os.path.join(folder, "cart_events.parquet"))
+        query = jobs.cart_update_stream(jobs.stream_table(spark, folder, "cart_events"), menu(spark)).writeStream.format(
+            "parquet").option("checkpointLocation", os.path.join(out, "_checkpoint")).option(
+            "path", os.path.join(out, "updates")).trigger(availableNow=True).start()
+        jobs.run_to_end(query)
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    found = spark.read.parquet(os.path.join(out, "updates"))
+    assert rows(found, ["cart_id", "item_count"]) == [(1, 1), (2, 1), (2, 2), (2, 3), (2, 4), (2, 5)]
+
+
 def cart_prefixes(events):
     """(cart, size, user, restaurant, items) for every line up to a cart's first gap, in plain Python."""
     once, by_cart = {}, defaultdict(dict)
