@@ -7,6 +7,7 @@ import tempfile
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,6 +170,23 @@ def test_cart_attention_single_item_is_layer_norm_of_double(spark):
     assert np.allclose(v, want)
 
 
+def test_carts_of_one_size_are_attended_to_at_once(spark, monkeypatch):
+    """Each cart gets the vector it has alone, whatever is worked on with it."""
+    rng, calls = np.random.default_rng(3), []
+    monkeypatch.setattr(sequential, "attend", lambda x, *rest, real=sequential.attend: calls.append(x.shape) or real(x, *rest))
+    carts = [rng.normal(size=(m, 10)) for m in (1, 3, 3, 2, 3)]
+    batch = pd.DataFrame({"request_id": range(5), "n_items": [len(c) for c in carts], "numbers": [c.ravel() for c in carts]})
+    found = pd.concat(sequential._attend_batches(4, 1e-5)([batch])).set_index("request_id")
+    assert calls == [(1, 1, 10), (1, 2, 10), (3, 3, 10)]
+    for request, x in enumerate(carts):
+        y = 2 * x
+        for h in range(0, 8, 2):
+            weights = np.exp(x[:, h:h + 2] @ x[:, h:h + 2].T / np.sqrt(2))
+            y[:, h:h + 2] = x[:, h:h + 2] + weights / weights.sum(axis=1, keepdims=True) @ x[:, h:h + 2]
+        y = (y - y.mean(axis=1, keepdims=True)) / np.sqrt(y.var(axis=1, keepdims=True) + 1e-5)
+        assert found.n_items[request] == len(x) and np.allclose(found.cart_vector[request], y.mean(axis=0))
+
+
 def test_explore_tops_up_to_n(spark, sf001):
     s, n = serving.ServingInputs(spark, sf001), 150
     menus, proposed, explored = defaultdict(set), defaultdict(set), defaultdict(set)
