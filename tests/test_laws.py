@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cartwise.operators import sequential
+from cartwise.operators import sequential, text
 from cartwise.plans import business, maintenance, semantic, serving
 from cartwise.sources.tables import TABLES
 
@@ -170,6 +170,21 @@ def test_cart_attention_single_item_is_layer_norm_of_double(spark):
     assert np.allclose(v, want)
 
 
+def test_embeddings_keep_likeness_and_sum_each_item_once(spark, capsys):
+    weights = {1: {"a": 0.6, "b": 0.8}, 2: {"a": 1.0}, 3: {"b": 0.6, "c": 0.8}}
+    items = spark.createDataFrame([(i,) for i in (1, 2, 3, 4)], "item_id bigint")
+    found = text.svd_embeddings(spark, spark.createDataFrame(
+        [(i, t, w) for i, terms in weights.items() for t, w in terms.items()] + [(4, "d", 1e-9)],
+        "item_id bigint, term string, weight double"), items)
+    found.explain()
+    assert capsys.readouterr().out.count("keys=[item_id") == 2
+    x = {r.item_id: np.array(r.embedding) for r in found.collect()}
+    for i in weights:
+        for j in weights:
+            likeness = sum(w * weights[j].get(t, 0) for t, w in weights[i].items())
+            assert len(x[i]) == 3 and abs(x[i] @ x[j] - likeness) < 1e-6
+
+
 def test_carts_of_one_size_are_attended_to_at_once(spark, monkeypatch):
     """Each cart gets the vector it has alone, whatever is worked on with it."""
     rng, calls = np.random.default_rng(3), []
