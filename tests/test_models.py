@@ -66,3 +66,20 @@ def test_every_candidate_gets_a_blended_score(spark, sf001, monkeypatch):
     rules = {(r.request_id, r.item_id): r.rule_score for r in serving.rule_score(spark, sf001).collect()}
     assert set(scores) == {(r.request_id, r.item_id) for r in serving.candidates(spark, sf001).collect()}
     assert all(r.rule_score == rules[key] and 0 <= r.neural <= 1 and 0 <= r.ensemble_score <= 1 for key, r in scores.items())
+
+
+def test_evaluation_scores_each_row_once_per_model(spark, sf001, monkeypatch):
+    import cartwise.plans.models as m
+
+    monkeypatch.setitem(m.GBT_PARAMS, "maxIter", 5)
+    rankers = m.Rankers(spark, sf001)
+    for name in ("logistic", "gbt", "neural"):
+        rankers.model(name)
+    scored, transform = [], PipelineModel._transform
+    monkeypatch.setattr(PipelineModel, "_transform", lambda self, rows: scored.append(self.uid) or transform(self, rows))
+    found = {(r.model, r.split): r for r in m.train_and_evaluate(spark, sf001).collect()}
+    assert len(scored) == len(set(scored)) == 3
+    assert len(found) == 10 and len({r.model for r in found.values() if r.chosen}) == 1
+    for baseline in (m.popularity_baseline, m.rule_baseline):
+        row = baseline(spark, sf001).first()
+        assert all(found[row.model, "test"][c] == row[c] for c in metrics.METRIC_COLUMNS)
